@@ -2,8 +2,8 @@
 
 A side is broadcast only after its row count has been measured against a
 bound; beyond the bound the join stays a shuffle join, where adaptive execution
-can still split skewed partitions.  Measuring happens on a checkpointed copy
-written to the session's shared folder, so the small side is computed once and
+can still split skewed partitions.  Measuring happens on a copy written to the
+session's shared folder, so the small side is computed once and
 survives the loss of an executor.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rnalake.session import ensure_checkpointing
+from rnalake.session import fresh_dir
 
 #: Rows below which a per-file or per-case side table is broadcast.  A row of
 #: such tables is well under 1 kB, so the bound keeps broadcasts under ~200 MB.
@@ -20,9 +20,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the shared checkpoint folder and cut its lineage."""
-    ensure_checkpointing(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` in a new folder under the shared folder and cut its lineage.
+
+    Stored as a written table rather than an RDD checkpoint: the returned plan
+    is a plain file scan, so long-running sessions and iterative jobs do not
+    accumulate references to earlier plans.
+    """
+    return written(df, fresh_dir(df.sparkSession, "cut"))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -36,3 +40,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
         df = checkpointed(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``folder`` (a new path) and read it back.
+
+    A lineage cut for iterative jobs: the returned frame's plan is a plain
+    file scan of stored rows, which survives the loss of executors and keeps
+    no reference to the plan that produced it.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

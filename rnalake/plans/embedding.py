@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rnalake.functions import file_name, parent_name
+from rnalake.operators import annotations as ann
 from rnalake.operators import layout
 from rnalake.operators import neighbours as nb
 from rnalake.operators import profiles as prof
@@ -24,7 +26,7 @@ N_NEIGHBORS = 15
 MIN_DIST = 0.1
 N_COMPONENTS = 2
 SEED = 42
-N_EPOCHS = 60
+N_EPOCHS = 30
 
 
 @dataclass
@@ -43,7 +45,6 @@ def _inputs(spark: SparkSession, source_dir: str, with_knn: bool = True) -> MapI
 
 def _gold_labels(cohort: Cohort) -> DataFrame:
     """The gold table without its arrays: ``id`` plus the label columns."""
-    from rnalake.operators import annotations as ann
     labels = ann.select_labels(cohort.clinical_meta)
     return labels.withColumn("id", F.col("file_id"))
 
@@ -153,3 +154,40 @@ def cluster_browser(spark: SparkSession, source_dir: str, label: str = "project_
     store.write(coords, "gold", "sample-coordinates", note=note)
     return layout.label_points(store.read("gold", "sample-coordinates"), gold.select("id", label),
                                label, n_components)
+
+
+def cohort_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct file ids surviving each stage from the manifest to the embedding."""
+    c = Cohort(spark, source_dir)
+    downloaded = (c.downloads.where((F.col("length") > 0) & file_name("path").endswith(".counts.gz"))
+                  .select(parent_name("path").alias("id")))
+    features = nb.feature_matrix(c.profiles, c.clinical_meta)
+    stages = [
+        ("manifest", c.manifest_raw.select("id")),
+        ("downloaded", downloaded),
+        ("bronze", c.counts.select("id")),
+        ("profiled", c.profiles.select("id")),
+        ("annotated", c.clinical_meta.select(F.col("file_id").alias("id"))),
+        ("gold", c.gold.select("id")),
+        ("embeddable", features.select("id")),
+    ]
+    parts = [df.agg(F.count_distinct("id").alias("n_files")).select(F.lit(name).alias("stage"), "n_files")
+             for name, df in stages]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def gene_lookup(spark: SparkSession, source_dir: str, genes=None) -> DataFrame:
+    """Raw count and z-score of chosen genes in every gold row, with its project.
+
+    Without an explicit gene list the genes at positions 0, 10 and 20 of the
+    reference gene list are browsed.
+    """
+    c = Cohort(spark, source_dir)
+    if genes is None:
+        ref = prof.reference_gene_list(c.profiles).first()
+        genes = [] if ref is None else [ref[0][i] for i in (0, 10, 20) if i < len(ref[0])]
+    return prof.gene_lookup(c.gold, genes)
+

@@ -17,7 +17,9 @@ from rnalake.operators import annotations as ann
 from rnalake.operators import downloads as dl
 from rnalake.operators import explore
 from rnalake.operators import profiles as prof
+from rnalake.plans.annotations import CLINICAL_META_SQL, DISTINCT_CLINICAL_SQL, FILE_CASES_SQL
 from rnalake.plans.cohort import Cohort
+from rnalake.plans.loading import READ_COUNTS_SQL
 from rnalake.session import fresh_dir
 from rnalake.sources.store import TableStore
 
@@ -217,3 +219,41 @@ def invalid_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write(prof.invalid_profiles(Cohort(spark, source_dir).profiles), "quarantine", "profiles")
     return store.read("quarantine", "profiles")
 
+
+
+#: The first five sample-sheet rows in the preview order.
+PREVIEW_TABLE_SQL = """
+SELECT file_id, project_id, case_id, sample_type, sample_id FROM sample_sheet
+ORDER BY file_id NULLS FIRST, project_id NULLS FIRST, case_id NULLS FIRST,
+         sample_type NULLS FIRST, sample_id NULLS FIRST
+LIMIT 5
+"""
+
+#: Rows and columns of the four bronze tables.
+BUILD_BRONZE_SQL = f"""
+SELECT 'expression' AS table_name, count(*) AS n_rows, 3 AS n_columns FROM ({READ_COUNTS_SQL})
+UNION ALL SELECT 'gdc_sample_sheet', count(*), 5 FROM sample_sheet
+UNION ALL SELECT 'clinical', count(*), 42 FROM clinical
+UNION ALL SELECT 'metadata', count(*), 8 FROM file_metadata
+"""
+
+#: Rows and columns of the two silver tables.
+BUILD_SILVER_SQL = f"""
+SELECT 'expression' AS table_name, count(DISTINCT id) AS n_rows, 4 AS n_columns FROM ({READ_COUNTS_SQL})
+UNION ALL SELECT 'clinical-meta', count(*), 40 FROM ({CLINICAL_META_SQL})
+"""
+
+#: Rows and columns of every intermediate relation of the load.
+TABLE_SUMMARY_SQL = f"""
+SELECT 'manifest' AS table_name, count(*) AS n_rows, 5 AS n_columns FROM manifest
+UNION ALL SELECT 'expression', count(*), 3 FROM ({READ_COUNTS_SQL})
+UNION ALL SELECT 'gdc_sample_sheet', count(*), 5 FROM sample_sheet
+UNION ALL SELECT 'clinical', count(*), 42 FROM clinical
+UNION ALL SELECT 'metadata', count(*), 8 FROM file_metadata
+UNION ALL SELECT 'file_cases', count(*), 2 FROM ({FILE_CASES_SQL})
+UNION ALL SELECT 'distinct_clinical', count(*), 36 FROM ({DISTINCT_CLINICAL_SQL})
+UNION ALL SELECT 'clinical_meta', count(*), 40 FROM ({CLINICAL_META_SQL})
+UNION ALL SELECT 'profiles', count(DISTINCT id), 4 FROM ({READ_COUNTS_SQL})
+UNION ALL SELECT 'gold', count(*), 18 FROM ({CLINICAL_META_SQL}) m
+  WHERE m.file_id IN (SELECT id FROM ({READ_COUNTS_SQL}))
+"""

@@ -90,22 +90,21 @@ LEFT JOIN p ON p.id IS NOT DISTINCT FROM w.id AND p.filename IS NOT DISTINCT FRO
 #: Every manifest row with the first failing check.
 VALIDATE_MANIFEST_SQL = """
 WITH c AS (
-  SELECT id, count(DISTINCT (filename, md5, size, state)) > 1 AS conflict
+  SELECT id AS cid, count(DISTINCT (filename, md5, size, state)) > 1 AS conflict
   FROM manifest GROUP BY id
 )
-SELECT m.id, m.filename, m.md5, m.size, m.state,
-       reason IS NULL AS accepted, reason
+SELECT id, filename, md5, size, state, reason IS NULL AS accepted, reason
 FROM (
   SELECT m.*,
-         CASE WHEN contains(id, '/') OR contains(id, '\\') OR contains(id, '..')
-                OR contains(filename, '/') OR contains(filename, '\\') OR contains(filename, '..')
-                THEN 'unsafe_path'
-              WHEN md5 IS NULL OR NOT regexp_full_match(md5, '[0-9a-f]{32}') THEN 'bad_md5'
-              WHEN size IS NULL OR NOT regexp_full_match(size, '[0-9]+') THEN 'bad_size'
+         CASE WHEN contains(m.id, '/') OR contains(m.id, '\\') OR contains(m.id, '..')
+                OR contains(m.filename, '/') OR contains(m.filename, '\\')
+                OR contains(m.filename, '..') THEN 'unsafe_path'
+              WHEN m.md5 IS NULL OR NOT regexp_full_match(m.md5, '[0-9a-f]{32}') THEN 'bad_md5'
+              WHEN m.size IS NULL OR NOT regexp_full_match(m.size, '[0-9]+') THEN 'bad_size'
               WHEN c.conflict THEN 'conflicting_id'
          END AS reason
-  FROM manifest m LEFT JOIN c ON c.id IS NOT DISTINCT FROM m.id
-) m
+  FROM manifest m LEFT JOIN c ON c.cid IS NOT DISTINCT FROM m.id
+)
 """
 
 #: Per count file: gene lines, assigned total and the summary-line values.

@@ -115,11 +115,6 @@ def profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return prof.profile_summary(Cohort(spark, source_dir).profiles)
 
 
-def invalid_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profiles that cannot enter the sample embedding, with the reason."""
-    return prof.invalid_profiles(Cohort(spark, source_dir).profiles)
-
-
 def duplicate_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files whose count profiles are identical."""
     return prof.duplicate_profiles(Cohort(spark, source_dir).profiles)

@@ -44,7 +44,7 @@ def read_manifest(manifest: DataFrame) -> DataFrame:
         "id", "filename", "md5", parse_digits("size").alias("size"), "state")
 
 
-def read_counts(count_lines: DataFrame) -> DataFrame:
+def read_counts(count_lines: DataFrame, keep_path: bool = False) -> DataFrame:
     """Long bronze expression rows ``gene_id, counts, id`` from count-file lines.
 
     Only files named ``*.counts.gz`` contribute, which leaves out interrupted
@@ -52,11 +52,13 @@ def read_counts(count_lines: DataFrame) -> DataFrame:
     starting with ``_``) are dropped.  ``counts`` is NULL unless the text is a
     signed integer that fits in 32 bits.  ``id`` is the parent directory name,
     so several count files in one directory (replicate runs) share one id.
+    ``keep_path`` adds the source file's path, for merges that replace files.
     """
+    extra = ["path"] if keep_path else []
     return (count_lines
             .where(F.col("path").endswith(".counts.gz") & ~F.col("gene_id").startswith("_"))
             .select("gene_id", parse_int("count_text").alias("counts"),
-                    parent_name("path").alias("id")))
+                    parent_name("path").alias("id"), *extra))
 
 
 def read_sample_sheet(sheet: DataFrame) -> DataFrame:
