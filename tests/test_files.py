@@ -25,7 +25,7 @@ def test_count_files_read_back_like_lines(spark, tmp_path):
     (tmp_path / "A" / "annotations.txt").write_text("id\tnotes\n")
     got = raw.read_counts(files.read_count_files(spark, str(tmp_path))).collect()
     expected = raw.read_counts(cohort.count_lines(spark)).collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, map(tuple, expected)))
 
 
 def test_tsv_and_json_readers(spark, tmp_path):
