@@ -15,8 +15,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parent_name(path: Column | str) -> Column:
-    """Name of the directory that directly holds the file (the segment before the last '/')."""
-    return F.try_element_at(F.split(_col(path), "/"), F.lit(-2))
+    """Name of the directory that directly holds the file (the segment before the last '/').
+
+    NULL for a path without any '/'.  Built from ``substring_index``, which
+    allocates no array per row.
+    """
+    p = _col(path)
+    return F.when(F.instr(p, "/") > 0, F.substring_index(F.substring_index(p, "/", -2), "/", 1))
 
 
 def file_name(path: Column | str) -> Column:

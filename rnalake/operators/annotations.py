@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rnalake import schemas
+from rnalake.operators.sizing import bounded_broadcast
 
 
 def file_cases(metadata: DataFrame) -> DataFrame:
@@ -93,10 +94,10 @@ def annotate_profiles(profiles: DataFrame, annotations: DataFrame) -> DataFrame:
     """The gold table: each profile joined to the label columns of its annotation rows.
 
     Repeated annotation rows repeat the profile.  The join is on ``id =
-    file_id``; the wide profile side is never replicated, only the narrow label
-    side is (broadcast when adaptive execution measures it small).
+    file_id``; the narrow label side is written once and broadcast when its
+    measured row count allows, so the wide profile rows are not shuffled.
     """
-    labels = select_labels(annotations)
+    labels = bounded_broadcast(select_labels(annotations))
     return (profiles.join(labels, profiles["id"] == labels["file_id"], "inner")
             .select(*schemas.GOLD_COLUMNS))
 

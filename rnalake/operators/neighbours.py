@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rnalake.operators.profiles import with_validity
-from rnalake.operators.sizing import checkpointed
+from rnalake.operators.sizing import bounded_broadcast, checkpointed
 
 # The distance kernels run in Python workers; shipping them by value means the
 # workers need NumPy and pandas but not this package.
@@ -47,7 +47,7 @@ def feature_matrix(profiles: DataFrame, annotations: DataFrame, strict: bool = F
     Only ids travel through the annotation join, never the vectors.
     """
     annotated = annotations.select(F.col("file_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    checked = with_validity(profiles).join(annotated, "id", "left_semi")
+    checked = with_validity(profiles).join(bounded_broadcast(annotated), "id", "left_semi")
     if strict:
         bad = checked.where(F.col("reason").isNotNull()).select("id", "reason").limit(5).collect()
         if bad:

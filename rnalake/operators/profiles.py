@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rnalake.operators.sizing import bounded_broadcast, checkpointed
+from rnalake.functions import parent_name
+from rnalake.operators.sizing import bounded_broadcast
 
 
 # --------------------------------------------------------------------------- moments
@@ -55,20 +56,51 @@ def standardize(counts: DataFrame, key: str = "id", value: str = "counts",
 HOT_ID_ROWS = 1_000_000
 
 
+#: Bytes of count files above which a directory is treated as a hot key (about
+#: a million count lines).
+HOT_DIRECTORY_BYTES = 16 * 1024 * 1024
+
+
+def hot_directories(listing: DataFrame, max_bytes: int = HOT_DIRECTORY_BYTES) -> DataFrame:
+    """Ids whose count files hold more than ``max_bytes`` in the download listing.
+
+    ``listing`` has ``path`` and ``length`` per file; a cheap stand-in for
+    counting each id's lines, since the listing has one row per file.
+    """
+    return (listing.where(F.col("path").endswith(".counts.gz"))
+            .groupBy(parent_name("path").alias("id")).agg(F.sum("length").alias("_bytes"))
+            .where(F.col("_bytes") > max_bytes).select("id"))
+
+
+def _moment_columns():
+    value = F.col("counts").cast("double")
+    return [F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd")]
+
+
+def _with_z(packed: DataFrame) -> DataFrame:
+    """Profile columns from ``id, gene_id, counts_arr, _mean, _sd`` rows."""
+    z = F.transform("counts_arr", lambda x: F.try_divide(x - F.col("_mean"), F.col("_sd")))
+    return packed.select("id", z.alias("norm_counts_arr"), "gene_id", "counts_arr")
+
+
 def _pack_single(counts: DataFrame) -> DataFrame:
-    """``id, gene_id, counts_arr`` by one grouped collect per id, sorted by (gene, count)."""
+    """Profiles by one shuffle: rows are hash-partitioned by id once, then each id's
+    rows are collected, sorted by (gene, count) and standardized in the same stage."""
     rows = F.array_sort(F.collect_list(F.struct("gene_id", "counts")))
-    return (counts.groupBy("id").agg(rows.alias("_rows"))
-            .select("id", F.col("_rows.gene_id").alias("gene_id"),
-                    F.col("_rows.counts").alias("counts_arr")))
+    packed = (counts.repartition("id").groupBy("id")
+              .agg(rows.alias("_rows"), *_moment_columns())
+              .select("id", F.col("_rows.gene_id").alias("gene_id"),
+                      F.col("_rows.counts").alias("counts_arr"), "_mean", "_sd"))
+    return _with_z(packed)
 
 
 def _pack_split(counts: DataFrame) -> DataFrame:
-    """``id, gene_id, counts_arr`` in two levels, for ids with very many rows.
+    """Profiles in two levels, for ids with very many rows.
 
     Each gene's runs are gathered and sorted per ``(id, gene_id)`` in parallel
     first; the id then gathers one entry per gene, so its final sort is over
-    genes rather than over all of its rows.
+    genes rather than over all of its rows.  The moments are a separate
+    partial aggregate joined on id (one row per hot id on each side).
     """
     per_gene = (counts.groupBy("id", "gene_id")
                 .agg(F.sort_array(F.collect_list(F.struct("counts"))).alias("runs")))
@@ -76,39 +108,36 @@ def _pack_split(counts: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("gene_id", "runs"))).alias("genes")))
     counts_arr = F.flatten(F.transform("genes", lambda g: g["runs"]["counts"]))
     gene_arr = F.flatten(F.transform("genes", lambda g: F.array_repeat(g["gene_id"], F.size(g["runs"]))))
-    return per_id.select("id", gene_arr.alias("gene_id"), counts_arr.alias("counts_arr"))
+    packed = per_id.select("id", gene_arr.alias("gene_id"), counts_arr.alias("counts_arr"))
+    moments = counts.groupBy("id").agg(*_moment_columns())
+    return _with_z(packed.join(moments, "id", "left"))
 
 
-def pack_profiles(counts: DataFrame, hot_rows: int = HOT_ID_ROWS) -> DataFrame:
+def pack_profiles(counts: DataFrame, hot_rows: int = HOT_ID_ROWS,
+                  hot_ids: DataFrame | None = None) -> DataFrame:
     """One row per file: ``id, norm_counts_arr, gene_id, counts_arr``.
 
     The three arrays are parallel and ordered by gene id (code-point order),
     repeated genes by count with NULL first; NULL counts keep their slots.  The
     z-scores are those of :func:`standardize`.
 
-    The file moments are a partial aggregate over the narrow long table; they
-    are materialized once and serve three purposes: they are broadcast onto
-    the packed rows (so wide profile rows are never shuffled again), their row
-    counts reveal hot ids, and ids above ``hot_rows`` rows (such as a
-    directory of replicate runs) are packed in two levels so that their sort
-    is spread over tasks.  Other ids take the one-shuffle path.
+    Most ids take the one-shuffle path: the narrow long rows are partitioned
+    by id and every id is collected, sorted and standardized in one stage.  A
+    pre-pass counts rows per id (a partial aggregate over two pruned columns);
+    ids above ``hot_rows`` rows, such as a directory of replicate runs, are
+    packed in two levels instead, so their sort is spread over tasks.  When
+    the caller already knows the hot ids (for example from the sizes in the
+    download listing, see :func:`hot_directories`) it passes them as
+    ``hot_ids`` and the pre-pass is skipped.
     """
-    moments = checkpointed(counts.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.avg(F.col("counts").cast("double")).alias("_mean"),
-        F.stddev_samp(F.col("counts").cast("double")).alias("_sd")))
-    hot = moments.where(F.col("_rows") > hot_rows).select("id")
-    if hot.limit(1).count() > 0:
-        hot = bounded_broadcast(hot, materialize=False)
-        packed = (_pack_single(counts.join(hot, "id", "left_anti"))
-                  .unionByName(_pack_split(counts.join(hot, "id", "left_semi"))))
-    else:
-        packed = _pack_single(counts)
-    stats = bounded_broadcast(moments.select(F.col("id").alias("_m_id"), "_mean", "_sd"),
-                              materialize=False)
-    joined = packed.join(stats, packed["id"] == stats["_m_id"], "left")
-    z = F.transform("counts_arr", lambda x: F.try_divide(x - F.col("_mean"), F.col("_sd")))
-    return joined.select("id", z.alias("norm_counts_arr"), "gene_id", "counts_arr")
+    if hot_ids is None:
+        hot_ids = (counts.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+                   .where(F.col("_rows") > hot_rows).select("id"))
+    hot = bounded_broadcast(hot_ids.select("id").distinct())
+    if hot.limit(1).count() == 0:
+        return _pack_single(counts)
+    return (_pack_single(counts.join(hot, "id", "left_anti"))
+            .unionByName(_pack_split(counts.join(hot, "id", "left_semi"))))
 
 
 def pack_standardized(standardized: DataFrame) -> DataFrame:

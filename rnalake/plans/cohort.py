@@ -71,7 +71,7 @@ class Cohort:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return prof.pack_profiles(self.counts)
+        return prof.pack_profiles(self.counts, hot_ids=prof.hot_directories(self.downloads))
 
     # ---------------------------------------------------------------- annotations
     @cached_property
