@@ -219,7 +219,8 @@ def approx_knn_graph(features: DataFrame, n_neighbors: int = 15, n_projections:
 
     Each of ``n_projections`` rounds projects the vectors on a seeded random
     direction, cuts the projection into buckets of about one block by its
-    approximate quantiles, and searches each bucket exactly.  Candidates of
+    approximate quantiles (twice, the second cut shifted by half a bucket),
+    and searches each bucket exactly.  Candidates of
     all rounds are merged and the best ``k`` kept, with true distances.  When
     the cohort fits one block the search is exact.
     """
@@ -237,13 +238,16 @@ def approx_knn_graph(features: DataFrame, n_neighbors: int = 15, n_projections:
         proj = F.aggregate(F.zip_with("features", direction, lambda a, b: a * b),
                            F.lit(0.0), lambda acc, v: acc + v)
         projected = features.select("id", "features", proj.alias("p"))
-        cuts = [(i + 1) / n_buckets for i in range(n_buckets - 1)]
-        bounds = projected.agg(F.percentile_approx("p", cuts, 10_000).alias("b")).first()["b"]
-        edges = F.array(*[F.lit(float(v)) for v in bounds])
-        bucket = F.size(F.filter(edges, lambda e: e <= F.col("p")))
-        cells = projected.select("id", "features", bucket.alias("block"),
-                                 bucket.alias("lo"), bucket.alias("hi"))
-        rounds.append(cells.groupBy("lo", "hi").applyInPandas(_knn_kernel(k), KNN_DDL))
+        # two bucketings per direction, the second shifted by half a bucket, so
+        # that close pairs cut apart by one boundary meet in the other
+        for shift in (0.0, 0.5):
+            cuts = [(i + 1 - shift) / n_buckets for i in range(n_buckets - (0 if shift else 1))]
+            bounds = projected.agg(F.percentile_approx("p", cuts, 10_000).alias("b")).first()["b"]
+            edges = F.array(*[F.lit(float(v)) for v in bounds])
+            bucket = F.size(F.filter(edges, lambda e: e <= F.col("p"))) + F.lit(int(shift * 2) * (n_buckets + 1))
+            cells = projected.select("id", "features", bucket.alias("block"),
+                                     bucket.alias("lo"), bucket.alias("hi"))
+            rounds.append(cells.groupBy("lo", "hi").applyInPandas(_knn_kernel(k), KNN_DDL))
     candidates = rounds[0]
     for extra in rounds[1:]:
         candidates = candidates.unionByName(extra)
