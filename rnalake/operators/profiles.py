@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rnalake.functions import parent_name
-from rnalake.operators.sizing import bounded_broadcast
+from rnalake.operators.sizing import bounded_broadcast, checkpointed
 
 
 # --------------------------------------------------------------------------- moments
@@ -133,9 +133,10 @@ def pack_profiles(counts: DataFrame, hot_rows: int = HOT_ID_ROWS,
     if hot_ids is None:
         hot_ids = (counts.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
                    .where(F.col("_rows") > hot_rows).select("id"))
-    hot = bounded_broadcast(hot_ids.select("id").distinct())
+    hot = checkpointed(hot_ids.select("id").distinct())
     if hot.limit(1).count() == 0:
         return _pack_single(counts)
+    hot = bounded_broadcast(hot, materialize=False)
     return (_pack_single(counts.join(hot, "id", "left_anti"))
             .unionByName(_pack_split(counts.join(hot, "id", "left_semi"))))
 

@@ -81,7 +81,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/rnalake/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpointing(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable by pointing it at the shared folder."""
-    shared_dir(spark)
