@@ -11,6 +11,7 @@ Fitting uses bounded samples; scoring is one pass over all texts without a shuff
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -93,15 +94,8 @@ def fit(sample: pa.Table) -> dict:
     return {"content": models[0].tobytes(), "metadata": models[1].tobytes(), "scales": [x for s in scales for x in s]}
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
-                  unlabelled_rows: int = UNLABELLED_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per row of ``docs``: doc_id, held_out, both views' and the combined score in [0, 1], accepted.
-
-    ``docs`` needs doc_id, text, source and lang; ``labels`` holds doc_id and quality (1 is
-    good).  Null fields are left out of the metadata; a null text counts as an empty one.
-    Without labelled rows every document scores 1.  ``keep`` names further columns to
-    return; names of results in it are not allowed.
-    """
+def scorer(docs: DataFrame, labels: DataFrame, training_rows: int, unlabelled_rows: int):
+    """Fit both views and return a function from a batch to its content, metadata and combined scores."""
     fields = ["text", *METADATA]
     labelled = labelled_sample(docs, labels, "quality", fields, training_rows)
     part = min(1.0, unlabelled_rows / max(1, docs.count()))
@@ -113,22 +107,48 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     tables = [np.frombuffer(model[v], np.float32) for v in ("content", "metadata")] if model else []
     scales = model.get("scales")
 
-    def score(batch: pa.RecordBatch) -> dict:
-        n = batch.num_rows
-        out = np.full((3, n), 30.0)
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        out = np.full((3, batch.num_rows), 30.0)
         if tables:
             columns = [batch[c].to_pylist() for c in METADATA]
-            for i in range(n):
-                text = batch["text"][i].as_py()
+            for i, text in enumerate(batch["text"]):
+                text = text.as_py()
                 out[0, i] = scales[0] * logit(tables[0], content_features(text)) + scales[1]
                 out[1, i] = scales[2] * logit(tables[1], metadata_features(text, tuple(c[i] for c in columns))) + scales[3]
             out[2] = (out[0] + out[1]) / 2
-        p = sigmoid(out)
-        return ({c: batch[c] for c in ("doc_id", "held_out", *keep)}
-                | {"content_score": p[0], "metadata_score": p[1], "score": p[2], "accepted": p[2] >= REJECT_BELOW})
-
-    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    wanted = list(dict.fromkeys(["doc_id", *fields, *keep]))
-    return (docs.select(*wanted, held_out(F.col("doc_id")).alias("held_out"))
-            .mapInArrow(per_batch(score), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean{kinds}, "
+        return sigmoid(out)
+
+    return score
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+                  unlabelled_rows: int = UNLABELLED_ROWS) -> DataFrame:
+    """One row per row of ``docs``: doc_id, held_out, content_score, metadata_score, score and accepted.
+
+    ``docs`` needs doc_id, text, source and lang; ``labels`` holds doc_id and quality (1 is
+    good).  Scores lie in [0, 1]; ``score`` combines both views.  Null fields are left out
+    of the metadata; a null text counts as an empty one.  Without labelled rows every
+    document scores 1.
+    """
+    score = scorer(docs, labels, training_rows, unlabelled_rows)
+
+    def columns(batch: pa.RecordBatch) -> dict:
+        content, metadata, both = score(batch)
+        return {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "content_score": content,
+                "metadata_score": metadata, "score": both, "accepted": both >= REJECT_BELOW}
+
+    return (docs.select("doc_id", "text", *METADATA, held_out(F.col("doc_id")).alias("held_out"))
+            .mapInArrow(per_batch(columns), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
                         "content_score double, metadata_score double, score double, accepted boolean"))
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+                       unlabelled_rows: int = UNLABELLED_ROWS) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` accepts, with all their columns."""
+    score = scorer(docs, labels, training_rows, unlabelled_rows)
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score(batch)[2] >= REJECT_BELOW))
+
+    return docs.mapInArrow(accepted, docs.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rnalake.llm import decontamination, language, line_templates, packing, quality, token_counts, toxicity, vector_search, warc
+from rnalake.llm import decontamination, language, line_templates, ngram_join, packing, quality, token_counts, toxicity, vector_search, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,8 @@ def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> D
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item found in every document."""
     return decontamination.find_benchmark_passages(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 85 % similarity between their four-word n-grams."""
+    return ngram_join.join_similar(table(spark, source_dir, "documents"), words=4, percent=85)
