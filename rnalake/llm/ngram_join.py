@@ -33,7 +33,9 @@ COUNTED = 1 << 21
 OFTEN = 4
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-SET = "doc_id long, n long, digest binary, first binary, parity binary"
+SET = "doc_id long, n long, digest binary, first binary, parity binary, marks array<long>"
+#: Width of the small bitmap that the members of a tile carry.
+MARKS = 256
 
 
 def ngram_set(text: str | None, words: int) -> np.ndarray:
@@ -87,9 +89,9 @@ def set_bits(n: int) -> int:
     return max(64, 1 << (n - 1).bit_length())
 
 
-def parity(grams: np.ndarray) -> np.ndarray:
-    """For each bit, whether an odd number of n-grams hash to it."""
-    bits = set_bits(len(grams))
+def parity(grams: np.ndarray, bits: int = 0) -> np.ndarray:
+    """For each bit, whether an odd number of n-grams hash to it; by default as wide as the set needs."""
+    bits = bits or set_bits(len(grams))
     return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1 != 0)
 
 
@@ -123,27 +125,28 @@ def described(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, o
             grams = ngram_set(text.as_py(), words)
             n = len(grams)
             if not n:
-                rows.append((0, None, None, None))
+                rows.append((0, None, None, None, None))
                 continue
             first = leading(grams, n + (-percent * n // 100) + 1, frequent, often)
-            rows.append((n, xxhash.xxh3_128_digest(grams.tobytes()), first.tobytes(), parity(grams).tobytes()))
-        n, digests, first, bitmaps = zip(*rows, strict=True) if rows else ((), (), (), ())
+            rows.append((n, xxhash.xxh3_128_digest(grams.tobytes()), first.tobytes(), parity(grams).tobytes(),
+                         parity(grams, MARKS).view(np.int64)))
+        n, digests, first, bitmaps, marks = zip(*rows, strict=True) if rows else ((),) * 5
         return {"doc_id": batch["doc_id"].cast(pa.int64()), "n": pa.array(n, pa.int64()), "digest": pa.array(digests, pa.binary()),
-                "first": pa.array(first, pa.binary()), "parity": pa.array(bitmaps, pa.binary())}
+                "first": pa.array(first, pa.binary()), "parity": pa.array(bitmaps, pa.binary()),
+                "marks": pa.array(marks, pa.list_(pa.int64()))}
 
     return docs.select("doc_id", "text").mapInArrow(per_batch(describe), SET)
 
 
 def tiles(sets: DataFrame) -> DataFrame:
-    """gram, id, n and at: each set's leading n-grams and their places, for those that some other set has, too."""
+    """gram, id and at: each set's leading n-grams and their places, for those that some other set has, too."""
     def explode(batch: pa.RecordBatch) -> dict:
         each = [np.frombuffer(x, np.int64) for x in batch["first"].to_pylist()]
         repeats = np.array([len(x) for x in each], np.int64)
         return {"gram": np.concatenate([np.zeros(0, np.int64), *each]), "id": np.repeat(batch["doc_id"].to_numpy(), repeats),
-                "n": np.repeat(batch["n"].to_numpy(), repeats),
                 "at": np.concatenate([np.zeros(0, np.int64), *(np.arange(1, k + 1) for k in repeats)]).astype(np.int32)}
 
-    each = sets.select("doc_id", "n", "first").mapInArrow(per_batch(explode), "gram long, id long, n long, at int")
+    each = sets.select("doc_id", "first").mapInArrow(per_batch(explode), "gram long, id long, at int")
     shared = each.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     return checkpointed(each.join(shared, "gram"))
 
@@ -159,7 +162,8 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percen
     def side(name: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n{name}"), F.col("parity").alias(f"p{name}"))
 
-    possible = checkpointed(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "na", "nb", "pa", "pb")
+    close = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+    possible = checkpointed(pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "na", "nb", "pa", "pb")
                             .mapInArrow(per_batch(bounded), "a long, b long"))
     needed = possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct()
 
@@ -204,23 +208,23 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     sets = every.join(same.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     tiled = tiles(sets)
 
-    close = (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-    size = tiled.select(F.col("id").alias("b"), F.col("n").alias("nb")).distinct()
-    star = tiled.select(F.col("id").alias("a"), F.col("n").alias("na"), F.explode(F.array("low", "high")).alias("b"))
-    star = star.where("a <> b").distinct().join(size, "b").where(close)
-    star = star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    star = tiled.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
+    star = star.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     first = links(star, sets, rows, words, percent)
 
     group = grouped(first)
-    member = tiled.select("gram", "id", "n", "at").join(group, "id", "left").withColumn("c", F.coalesce("component", "id"))
-    member = checkpointed(member.select("gram", "id", "n", "at", "c"))
+    member = tiled.select("gram", "id", "at").join(group, "id", "left").select("gram", "id", "at", F.coalesce("component", "id").alias("c"))
+    member = checkpointed(member)
     open_tiles = member.groupBy("gram").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("gram")
-    member = member.join(open_tiles, "gram")
-    a, b = (member.select("gram", F.col("id").alias(s), *(F.col(c).alias(c + s) for c in ("n", "at", "c"))) for s in "ab")
+    marks = sets.select(F.col("doc_id").alias("id"), "n", *(F.col("marks")[k].alias(f"m{k}_") for k in range(MARKS // 64)))
+    member = member.join(open_tiles, "gram").join(marks, "id")
+    a, b = (member.select("gram", F.col("id").alias(s), *(F.col(c).alias(c + s) for c in member.columns if c not in ("gram", "id"))) for s in "ab")
+    both = F.col("na") + F.col("nb")
     # At the first n-gram that two sets share, only what follows it in both can be shared as well.
     follows = 1 + F.least(F.col("na") - F.col("ata"), F.col("nb") - F.col("atb"))
-    enough = follows * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
-    rest = a.join(b, "gram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & close & enough)
+    differing = sum(F.bit_count(F.col(f"m{k}_a").bitwiseXOR(F.col(f"m{k}_b"))) for k in range(MARKS // 64))
+    enough = (follows * (100 + percent) >= both * percent) & ((both - differing) * (100 + percent) >= both * 2 * percent)
+    rest = a.join(b, "gram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & enough)
     rest = rest.select("a", "b").distinct()
     rest = rest.join(star, ["a", "b"], "left_anti")
     group = grouped(first.union(links(rest, sets, rows, words, percent)))

@@ -104,7 +104,7 @@ def build(rows: pa.Table, k: int) -> dict:
 
 
 def walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> np.ndarray:
-    """The nodes nearest to each query that a search from ``start`` meets, nearest first."""
+    """The nodes nearest to each query that a search from ``start`` meets, the nearest first and repeated if there are few."""
     q, rows = len(queries), np.arange(len(queries))[:, None]
     seen = np.zeros((q, len(vectors) + 1), bool)
     seen[:, -1] = True
@@ -120,7 +120,9 @@ def walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.
         width = min(4, nodes.shape[1])
         open_d = np.where(done, np.inf, d)
         if not np.isfinite(open_d).any():
-            return np.take_along_axis(nodes, np.argsort(d, axis=1, kind="stable"), 1)
+            order = np.argsort(d, axis=1, kind="stable")
+            nodes, met = np.take_along_axis(nodes, order, 1), np.isfinite(np.take_along_axis(d, order, 1))
+            return np.where(met, nodes, nodes[:, :1])
         pick = np.argpartition(open_d, width - 1, axis=1)[:, :width]
         useful = np.isfinite(np.take_along_axis(open_d, pick, 1))
         np.put_along_axis(done, pick, True, 1)
@@ -154,6 +156,7 @@ def search(index: dict, query_ids: np.ndarray, queries: np.ndarray, k: int, beam
     asked, found, distances = [], [], []
     exact = queries.astype(np.float64)
     for i, own in enumerate(nodes):
+        own = np.unique(own)
         d = np.sqrt(((vectors[own].astype(np.float64) - exact[i]) ** 2).sum(1))
         size = first[own + 1] - first[own]
         at = np.repeat(first[own] - np.cumsum(size) + size, size) + np.arange(size.sum())
