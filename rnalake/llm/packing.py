@@ -11,6 +11,7 @@ are not full when a worker ends are packed together, longest first.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,41 +29,50 @@ SMALL = 32
 #: Bytes of token ids in one batch of results.
 BATCH_BYTES = 4 << 20
 
+#: How byte-level vocabularies of this kind divide a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in the file of a byte-level vocabulary."""
+    own = [b for b in range(33, 256) if b not in (*range(127, 161), 173)]
+    rest = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 class ChunkEncoder:
     """Token ids of texts, encoding each distinct space-separated chunk once.
 
-    A byte-level vocabulary starts a new token at a single space between two other
-    characters, so the ids of a text are those of its chunks in a row.  The memory of
-    known chunks is emptied when it is full.
+    For byte-level vocabularies whose ids follow the order of their merges.  Such a
+    vocabulary starts a new token at a single space between two other characters, so the
+    ids of a text are those of its chunks in a row.  The memory of known chunks is emptied
+    when it is full.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 800_000):
+        import tiktoken
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        bytes_of = byte_characters()
+        tokens = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(bytes_of.__getitem__, t)): i for t, i in tokens.items()}
+        self.encode_chunk = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.limit = limit
         self.known: dict = {}
 
-    def chunks(self, text: str) -> list:
-        """Chunks of a text; the first, which has no space before it, in a tuple."""
-        found = text.split(" ")
-        if any(c not in self.known and (not c or c[0].isspace() or c[-1].isspace()) for c in found):
-            found = SINGLE_SPACE.split(text)
-        return [(found[0],), *found[1:]]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [self.chunks(t) for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        if len(self.known) + len(new) > self.limit:
+        split = [t.split(" ") for t in texts]
+        odd = {c for c in set(chain.from_iterable(split)).difference(self.known) if not c or c[0].isspace() or c[-1].isspace()}
+        for i, found in enumerate(split):
+            if odd and not odd.isdisjoint(found):
+                split[i] = found = SINGLE_SPACE.split(texts[i])
+            found[0] = (found[0],)  # has no space before it
+        if len(self.known) > self.limit:
             self.known = {}
-            new = list(set(chain.from_iterable(split)))
-        spelled = [c[0] if isinstance(c, tuple) else " " + c for c in new]
-        for c, e in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False), strict=True):
-            self.known[c] = np.array(e.ids, "<u4").tobytes()
+        for c in set(chain.from_iterable(split)).difference(self.known):
+            ids = self.encode_chunk(c[0] if isinstance(c, tuple) else " " + c)
+            self.known[c] = array("I", ids).tobytes()
         return [b"".join(map(self.known.__getitem__, c)) for c in split]
 
 
