@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rnalake.operators.sizing import checkpointed
+from rnalake.operators.sizing import bounded_broadcast, checkpointed
 
 #: Leading tokens that select a leaf.
 LEAD = 3
@@ -56,14 +56,20 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
             .withColumn("hash", F.xxhash64("form")))
 
 
-def generalised(lines: DataFrame, by_form: DataFrame, min_docs: int) -> DataFrame:
+def generalised(docs: DataFrame, by_form: DataFrame, min_docs: int) -> DataFrame:
     """leaf and hash of the forms that agree with the template of their leaf."""
     varied = (by_form.where(F.col("tokens") >= MIN_FIXED).groupBy("leaf")
               .agg(F.count("*").alias("forms"), F.sum("docs").alias("docs"))
               .where((F.col("forms") > 1) & (F.col("docs") >= min_docs)).select("leaf", "forms"))
-    texts = (lines.join(varied, "leaf").groupBy("leaf", "hash")
-             .agg(F.first("form").alias("form"), F.first("forms").alias("forms"))
-             .select("leaf", "hash", "forms", F.split("form", " ").alias("words")))
+    # Each form is read from the one place that stands for it.
+    wanted = (by_form.join(varied, "leaf").groupBy("place.doc_id", "place.version")
+              .agg(F.collect_list(F.struct("place.line", "leaf", "hash", "forms")).alias("wanted")))
+    wanted = bounded_broadcast(wanted.select(F.col("doc_id").alias("w_id"), F.col("version").alias("w_version"), "wanted"), 200_000)
+    found = identified(docs).join(wanted, (F.col("doc_id") == F.col("w_id")) & (F.col("version") == F.col("w_version")))
+    found = found.dropDuplicates(["doc_id", "version"])
+    texts = found.select(F.inline(bound(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
+        w["leaf"].alias("leaf"), w["hash"].alias("hash"), w["forms"].alias("forms"), lines[w["line"]].alias("content"))))))
+    texts = texts.select("leaf", "hash", "forms", F.split(masked(F.col("content")), " ").alias("words"))
     texts = checkpointed(texts)
     votes = (texts.select("leaf", "forms", F.posexplode("words").alias("place", "word"))
              .groupBy("leaf", "forms", "place", "word").count()
@@ -83,9 +89,10 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     document with the smallest id and go from all others.
     """
     places = checkpointed(parsed_lines(docs).select("doc_id", "version", "line", "tokens", "leaf", "hash"))
-    by_form = (places.groupBy("leaf", "hash", "tokens", "doc_id").agg(F.lit(1).alias("one"))
-               .groupBy("leaf", "hash", "tokens").agg(F.count("*").alias("docs")))
-    general = generalised(parsed_lines(docs), by_form, min_docs)
+    by_form = (places.groupBy("leaf", "hash", "tokens", "doc_id").agg(F.min(F.struct("version", "line")).alias("at"))
+               .groupBy("leaf", "hash", "tokens")
+               .agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "at.version", "at.line")).alias("place")))
+    general = generalised(docs, by_form, min_docs)
     template = F.coalesce(F.col("general"), F.col("hash"))
     placed = places.join(general.select("hash", F.col("leaf").alias("general")), "hash", "left").select(
         "doc_id", "version", "line", template.alias("template"))
