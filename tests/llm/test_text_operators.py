@@ -28,7 +28,7 @@ def prose(rng, n):
 def test_recurring_templates_stay_in_their_first_document(spark):
     own = [f"{a} tells a story that {b} never heard before {c}" for a, b, c in
            [("ann", "bob", "noon"), ("mia", "tom", "dusk"), ("eva", "ian", "dawn"), ("kim", "lee", "night")]]
-    texts = [f"{line}\nPage {7 * i} of 90 printed\nuser u{'abcd'[i]} signed in from the main office today" for i, line in enumerate(own)]
+    texts = [f"{line}\nPage {7 * i} of 90 printed\nsigned in from the main office by u{"abcd"[i]} today" for i, line in enumerate(own)]
     got = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
     assert got[0].text == texts[0] and got[0].dropped_lines == 0
     assert [got[i].text for i in (1, 2, 3)] == own[1:]
