@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rnalake import schemas
+from rnalake.functions.parsing import DIGITS
 from rnalake.functions import file_name, parent_name, parse_bigint, parse_digits, path_suffixes
 
 #: A lower-case hexadecimal MD5 digest.
-MD5_PATTERN = r"^[0-9a-f]{32}$"
+MD5_PATTERN = r"^[0-9a-f]{32}\z"
 
 
 def _unsafe(c):
@@ -34,7 +35,7 @@ def validate_manifest(manifest: DataFrame) -> DataFrame:
     joined = manifest.join(conflicts, F.col("id").eqNullSafe(F.col("_cid")), "left")
     reason = (F.when(_unsafe(F.col("id")) | _unsafe(F.col("filename")), "unsafe_path")
               .when(F.col("md5").isNull() | ~F.col("md5").rlike(MD5_PATTERN), "bad_md5")
-              .when(parse_digits("size").isNull(), "bad_size")
+              .when(F.col("size").isNull() | ~F.col("size").rlike(DIGITS), "bad_size")
               .when(F.col("_conflict"), "conflicting_id"))
     return (joined.withColumn("reason", reason)
             .select("id", "filename", "md5", "size", "state",

@@ -256,7 +256,7 @@ def approx_knn_graph(features: DataFrame, n_neighbors: int = 15, n_projections:
 
 # --------------------------------------------------------------------------- components
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, size``: the smallest id of each node's connected component.
 
     Min-label propagation with pointer jumping: each round takes the smallest
@@ -269,7 +269,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                   .where(F.col("a") != F.col("b")).distinct())
     undirected = checkpointed(undirected)
     labels = checkpointed(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         from_nbrs = (undirected.join(labels.withColumnRenamed("id", "b"), "b")
                      .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("nbr")))
         step = (labels.join(from_nbrs, "id", "left")

@@ -170,12 +170,18 @@ def probe_profiles(profiles: DataFrame, positions=(0, 10, 20, 30)) -> DataFrame:
     return profiles.select("id", *raw, *norm)
 
 
-def profile_summary(profiles: DataFrame) -> DataFrame:
-    """``id, n_genes, max_count, max_z``: profile length and its two maxima (NULLs skipped)."""
-    return profiles.select(
-        "id", F.size("counts_arr").alias("n_genes"),
-        F.array_max("counts_arr").alias("max_count"),
-        F.array_max("norm_counts_arr").alias("max_z"))
+def profile_summary(counts: DataFrame) -> DataFrame:
+    """``id, n_genes, max_count, max_z``: profile length and its two maxima (NULLs skipped).
+
+    The largest z-score is that of the largest count, so partial aggregates of
+    the long table give all three and no profile is packed.
+    """
+    value = F.col("counts").cast("double")
+    return (counts.groupBy("id")
+            .agg(F.count("*").cast("int").alias("n_genes"), F.max("counts").alias("max_count"),
+                 F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+            .select("id", "n_genes", "max_count",
+                    F.try_divide(F.col("max_count") - F.col("_mean"), F.col("_sd")).alias("max_z")))
 
 
 def reference_gene_list(profiles: DataFrame) -> DataFrame:
@@ -270,37 +276,23 @@ def top_genes_per_file(standardized: DataFrame, n: int = 10) -> DataFrame:
             .select("id", "rank", "gene_id", "counts", "counts_stand"))
 
 
-def gene_lookup(gold: DataFrame, genes) -> DataFrame:
-    """Chosen genes across annotated samples: ``id, project_id, gene_id, count, z``.
-
-    One row per gold row and matching position of its gene list; repeated gold
-    rows and repeated genes repeat the output.  Runs row by row on the arrays,
-    without exploding whole profiles.
-    """
-    wanted = F.array(*[F.lit(g) for g in sorted(set(genes))]) if genes else F.array().cast("array<string>")
-    zipped = F.arrays_zip(F.col("gene_id").alias("g"), F.col("counts_arr").alias("c"),
-                          F.col("norm_counts_arr").alias("z"))
-    hits = F.filter(zipped, lambda e: F.array_contains(wanted, e["g"]))
-    return (gold.select("id", "project_id", F.explode(hits).alias("hit"))
-            .select("id", "project_id", F.col("hit.g").alias("gene_id"),
-                    F.col("hit.c").alias("count"), F.col("hit.z").alias("z")))
-
+def widely_measured_genes(counts: DataFrame, places=(0, 10, 20)) -> list[str]:
+    """The genes at some places of the id-ordered hundred that most count rows name."""
+    common = counts.groupBy("gene_id").count().orderBy(F.desc("count"), "gene_id").limit(100)
+    names = sorted(r.gene_id for r in common.where(F.col("gene_id").isNotNull()).collect())
+    return [names[i] for i in places if i < len(names)]
 
-# --------------------------------------------------------------------------- approximate views
 
-def count_quantiles(counts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of each file's counts: ``id, p50, p90``.
+def gene_lookup(counts: DataFrame, labels: DataFrame, genes) -> DataFrame:
+    """Chosen genes across annotated samples: ``id, project_id, gene_id, count, z``.
 
-    ``percentile_approx`` keeps a mergeable sketch per id, so the work is
-    combined map-side; ``accuracy`` bounds the rank error at ``n / accuracy``.
+    One row per count row of a chosen gene and annotation row of its file, so
+    repeats on either side repeat the output.  Only rows of chosen genes are
+    joined; the moments behind ``z`` are aggregates over all rows.
     """
-    q = F.percentile_approx("counts", [0.5, 0.9], accuracy)
-    return (counts.groupBy("id").agg(q.alias("_q"))
-            .select("id", F.get("_q", 0).alias("p50"), F.get("_q", 1).alias("p90")))
-
-
-def approx_gene_detection(counts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of files in which each gene has a count above zero."""
-    detected = F.when(F.col("counts") > 0, F.col("id"))
-    return counts.groupBy("gene_id").agg(
-        F.approx_count_distinct(detected, rsd).cast("bigint").alias("n_files"))
+    moments = file_moments(counts).select("id", "mean", "sd")
+    hits = counts.where(F.col("gene_id").isin(list(genes))).select("id", "gene_id", F.col("counts").alias("count"))
+    return (hits.join(moments, "id")
+            .join(labels.select(F.col("file_id").alias("id"), "project_id"), "id")
+            .select("id", "project_id", "gene_id", "count",
+                    F.try_divide(F.col("count") - F.col("mean"), F.col("sd")).alias("z")))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from rnalake.session import fresh_dir
 
-#: Rows below which a per-file or per-case side table is broadcast.  A row of
-#: such tables is well under 1 kB, so the bound keeps broadcasts under ~200 MB.
+#: Rows and bytes up to which a side table is broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -31,15 +31,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       materialize: bool = True) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows and ``BROADCAST_BYTES`` as text.
 
     With ``materialize`` the frame is checkpointed first, so the count and the
     join read the same stored rows instead of computing them twice.
     """
     if materialize:
         df = checkpointed(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.limit(max_rows + 1).agg(F.count("*").alias("n"), F.sum(F.length(F.to_json(F.struct("*")))).alias("b")).first()
+    return F.broadcast(df) if size.n <= max_rows and (size.b or 0) <= BROADCAST_BYTES else df
 
 
 def written(df: DataFrame, folder: str) -> DataFrame:

@@ -166,9 +166,9 @@ def cohort_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         ("manifest", c.manifest_raw.select("id")),
         ("downloaded", downloaded),
         ("bronze", c.counts.select("id")),
-        ("profiled", c.profiles.select("id")),
+        ("profiled", c.counts.select("id")),
         ("annotated", c.clinical_meta.select(F.col("file_id").alias("id"))),
-        ("gold", c.gold.select("id")),
+        ("gold", c.counts.select("id").join(c.clinical_meta.select(F.col("file_id").alias("id")), "id", "left_semi")),
         ("embeddable", features.select("id")),
     ]
     parts = [df.agg(F.count_distinct("id").alias("n_files")).select(F.lit(name).alias("stage"), "n_files")
@@ -182,12 +182,10 @@ def cohort_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 def gene_lookup(spark: SparkSession, source_dir: str, genes=None) -> DataFrame:
     """Raw count and z-score of chosen genes in every gold row, with its project.
 
-    Without an explicit gene list the genes at positions 0, 10 and 20 of the
-    reference gene list are browsed.
+    Without an explicit gene list three widely measured genes are browsed.
     """
     c = Cohort(spark, source_dir)
     if genes is None:
-        ref = prof.reference_gene_list(c.profiles).first()
-        genes = [] if ref is None else [ref[0][i] for i in (0, 10, 20) if i < len(ref[0])]
-    return prof.gene_lookup(c.gold, genes)
+        genes = prof.widely_measured_genes(c.counts)
+    return prof.gene_lookup(c.counts, c.clinical_meta, genes)
 

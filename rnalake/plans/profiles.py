@@ -112,7 +112,7 @@ def probe_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Genes measured and the largest raw and standardized value of each profile."""
-    return prof.profile_summary(Cohort(spark, source_dir).profiles)
+    return prof.profile_summary(Cohort(spark, source_dir).counts)
 
 
 def duplicate_profiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -100,11 +100,11 @@ def fetch_files(manifest: DataFrame, dest: str, fetcher: Fetcher, parallelism: i
 
 def acquire(spark: SparkSession, manifest_raw: DataFrame, dest: str, fetcher: Fetcher,
             parallelism: int = 64, retries: int = 1) -> DataFrame:
-    """Validate, fetch, find the ids with no downloaded file and fetch those again.
+    """Validate, fetch, and fetch the ids without a verified file again.
 
     Returns the status rows of every attempt with an ``attempt`` column.  Each
     attempt's status rows are written to the shared folder (which performs
-    the downloads) before the tree is listed again.
+    the downloads) before the next one begins.
     """
     validated = dl.validate_manifest(manifest_raw)
     accepted = raw.read_manifest(validated.where("accepted").select(*manifest_raw.columns)).distinct()
@@ -113,11 +113,10 @@ def acquire(spark: SparkSession, manifest_raw: DataFrame, dest: str, fetcher: Fe
     for attempt in range(retries + 1):
         status = fetch_files(todo, dest, fetcher, parallelism).withColumn("attempt", F.lit(attempt))
         attempts.append(checkpointed(status))
-        listing = raw.list_downloads(files.list_tree(spark, dest))
-        missing = dl.missing_files(accepted, listing)
-        if missing.limit(1).count() == 0:
+        verified = attempts[-1].where(F.col("status").isin("fetched", "present")).select("id")
+        todo = checkpointed(todo.join(verified, "id", "left_anti"))
+        if todo.limit(1).count() == 0:
             break
-        todo = accepted.join(missing, "id", "left_semi")
     out = attempts[0]
     for extra in attempts[1:]:
         out = out.unionByName(extra)

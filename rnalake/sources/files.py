@@ -7,7 +7,7 @@ explicitly: no reader infers types, so no extra pass over the data is made.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnalake import schemas
@@ -23,20 +23,25 @@ def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
     return _tsv(spark).schema(schemas.MANIFEST_RAW_DDL).csv(path)
 
 
-def read_count_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def decoded(url: Column) -> Column:
+    """A path as it was written, from the encoded form in which Spark reports it."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
+def read_count_files(spark: SparkSession, root: str, pattern: str = "*.counts.gz") -> DataFrame:
     """Lines of every count file below ``root`` as ``path, gene_id, count_text``.
 
-    Files are found recursively; ``pattern`` filters file names (the typed
-    loader keeps only ``*.counts.gz`` anyway).  Gzipped files are decompressed
+    Files are found recursively; ``pattern`` filters file names.  Quotation
+    marks are ordinary characters.  Gzipped files are decompressed
     by the reader; each file is one split.  The path comes from the file
     source's hidden ``_metadata`` column, so no per-row Python is involved.
     """
     lines = (_tsv(spark, header=False)
              .schema("gene_id string, count_text string")
-             .option("recursiveFileLookup", "true")
+             .option("recursiveFileLookup", "true").option("quote", "").option("escape", "")
              .option("pathGlobFilter", pattern)
              .csv(root))
-    return lines.select(F.col("_metadata.file_path").alias("path"), "gene_id", "count_text")
+    return lines.select(decoded(F.col("_metadata.file_path")).alias("path"), "gene_id", "count_text")
 
 
 def read_sample_sheet_file(spark: SparkSession, path: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_invalid_and_summary(counts):
     profiles = prof.pack_profiles(counts)
     invalid = {r.id: r.reason for r in prof.invalid_profiles(profiles).collect()}
     assert invalid == {"C": "null_value", "D": "gene_list", "E": "null_value"}
-    summary = {r.id: (r.n_genes, r.max_count) for r in prof.profile_summary(profiles).collect()}
+    summary = {r.id: (r.n_genes, r.max_count) for r in prof.profile_summary(counts).collect()}
     assert summary["A"] == (3, 20) and summary["D"] == (1, 7)
     probes = {r.id: (r.c0, r.c10) for r in prof.probe_profiles(profiles).collect()}
     assert probes["A"] == (0, None)
