@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Bytes of feature values one block may hold; a cell holds two blocks.
 BLOCK_BYTES = 64 * 1024 * 1024
 
+#: Length of the projections on which the approximate search compares samples, and samples per bucket of its first search.
+SKETCH = 256
+BUCKET_ROWS = 1_000
+#: Rows compared at once, and the share of list entries that may still change when the search ends.
+STRIP = 1_024
+SETTLED = 0.005
+
 KNN_DDL = "src string, dst string, dist double"
 
 
@@ -63,8 +71,8 @@ def matrix_shape(features: DataFrame) -> tuple[int, int]:
 
 
 def block_count(m: int, n: int, block_bytes: int = BLOCK_BYTES) -> int:
-    """Blocks needed so that one block of ``n``-long double vectors fits ``block_bytes``."""
-    rows_per_block = max(1, block_bytes // max(1, n * 8))
+    """Blocks needed so that a block's ``n``-long double vectors, and the distances within it, fit ``block_bytes``."""
+    rows_per_block = max(1, min(block_bytes // max(1, n * 8), math.isqrt(block_bytes // 8)))
     return max(1, math.ceil(m / rows_per_block))
 
 
@@ -185,14 +193,13 @@ def _knn_kernel(k: int):
 
 
 def rank_neighbours(candidates: DataFrame, k: int) -> DataFrame:
-    """Keep the ``k`` best candidates per ``src`` by rounded distance, then ``dst``.
+    """Keep the ``k`` best of distinct candidates per ``src`` by rounded distance, then ``dst``.
 
     The rank filter becomes a window group limit, applied per partition
     before the shuffle as well as after it.
     """
     order = Window.partitionBy("src").orderBy(F.round("dist", 9), F.asc("dst"))
-    return (candidates.dropDuplicates(["src", "dst"])
-            .withColumn("rank", F.row_number().over(order))
+    return (candidates.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k))
 
 
@@ -213,45 +220,120 @@ def knn_graph(features: DataFrame, n_neighbors: int = 15, n_blocks: int | None =
     return rank_neighbours(candidates, k)
 
 
-def approx_knn_graph(features: DataFrame, n_neighbors: int = 15, n_projections: int = 4,
-                     seed: int = 7, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def sketches(features: DataFrame, m: int, n: int, seed: int = 7) -> DataFrame:
+    """``id, v``: each vector's random projection to at most ``SKETCH`` values, which roughly keeps distances.
+
+    Vectors that are short already are only rotated, which keeps distances exactly.
+    """
+    width = min(n, SKETCH)
+
+    def project(pdf: pd.DataFrame) -> pd.DataFrame:
+        r = np.random.default_rng(seed).standard_normal((n, width))
+        r = np.linalg.qr(r)[0] if width == n else r / math.sqrt(width)
+        return pd.DataFrame({"id": pdf["id"], "v": list(_matrix(pdf) @ r)})
+
+    blocks = block_count(m, n)
+    return (features.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+            .applyInPandas(project, "id string, v array<double>"))
+
+
+def _closest(ids: np.ndarray, x: np.ndarray, others: np.ndarray, y: np.ndarray, c: int) -> pd.DataFrame:
+    """The ``c`` closest other rows of each row, by squared distance, in strips of bounded size."""
+    c = min(c + 1, len(others))
+    parts = [pd.DataFrame({"src": [], "dst": [], "dist": []})]
+    for at in range(0, len(ids), STRIP):
+        sq = _sq_dist(x[at:at + STRIP], y)
+        best = np.argpartition(sq, c - 1, axis=1)[:, :c]
+        src, dst = np.repeat(ids[at:at + STRIP], c), others[best.ravel()]
+        other = src != dst
+        dist = np.take_along_axis(sq, best, axis=1).ravel()
+        parts.append(pd.DataFrame({"src": src[other], "dst": dst[other], "dist": dist[other]}))
+    return pd.concat(parts[1:] or parts, ignore_index=True)
+
+
+def _first_lists(vectors: DataFrame, m: int, k: int, c: int, bucket_rows: int) -> DataFrame:
+    """Candidates from buckets of samples that lie next to each other along one direction.
+
+    Range partitioning cuts the buckets, with ties spread by a hash of the id, so that a
+    large group of copies fills several buckets.  Every sample is also compared with the
+    same few samples, which gives even one that is alone in its bucket ``k`` neighbours.
+    """
+    common = vectors.orderBy(F.xxhash64("id"), "id").limit(k + 1).toPandas()
+    common_ids, common_rows = common["id"].to_numpy(object), np.stack(common["v"].to_numpy())
+
+    def search(batches):
+        held = [b for b in batches if len(b)]
+        if held:
+            rows = pd.concat(held, ignore_index=True)
+            ids, x = rows["id"].to_numpy(object), np.stack(rows["v"].to_numpy())
+            yield _closest(ids, x, ids, x, c)
+            yield _closest(ids, x, common_ids, common_rows, k + 1)
+
+    parts = []
+    for place in range(min(2, len(common_rows[0]))):
+        near = vectors.repartitionByRange(math.ceil(m / bucket_rows), F.col("v")[place], F.xxhash64("id"))
+        parts.append(near.mapInPandas(search, KNN_DDL))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, m: int, c: int) -> DataFrame:
+    """Candidates among samples that meet in some sample's list or hold it in theirs."""
+    order = Window.partitionBy("dst").orderBy("dist", "src")
+    back = lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= c)
+    around = (lists.select(F.col("src").alias("centre"), F.col("dst").alias("id"))
+              .union(back.select("dst", "src")).union(vectors.select("id", "id")).distinct())
+    width = 8 * SKETCH * (2 * c + 1)
+    cell = F.pmod(F.xxhash64("centre"), F.lit(max(1, math.ceil(m * width / BLOCK_BYTES))))
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, x = pdf["id"].to_numpy(object), np.stack(pdf["v"].to_numpy())
+        found = [_closest(ids[rows], x[rows], ids[rows], x[rows], c // 2)
+                 for rows in pdf.groupby("centre").indices.values()]
+        return pd.concat(found, ignore_index=True).drop_duplicates(["src", "dst"])
+
+    return (around.join(vectors, "id").groupBy(cell.alias("cell"))
+            .applyInPandas(search, KNN_DDL))
+
+
+def _true_distances(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """``src, dst, dist`` in both directions, each pair's distance worked out once from the whole vectors."""
+    a, b = (features.select(F.col("id").alias(s), F.col("features").alias(f"f{s}")) for s in "ab")
+    once = pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    squares = F.zip_with("fa", "fb", lambda x, y: (x - y) * (x - y))
+    dist = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    known = once.join(a, "a").join(b, "b").select("a", "b", dist.alias("dist"))
+    return known.select(F.inline(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst"), "dist"),
+                                         F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), "dist"))))
+
+
+def approx_knn_graph(features: DataFrame, n_neighbors: int = 15, bucket_rows: int = BUCKET_ROWS,
+                     seed: int = 7) -> DataFrame:
     """Approximate neighbour lists for cohorts too large for the all-pairs search.
 
-    Each of ``n_projections`` rounds projects the vectors on a seeded random
-    direction, cuts the projection into buckets of about one block by its
-    approximate quantiles (twice, the second cut shifted by half a bucket),
-    and searches each bucket exactly.  Candidates of
-    all rounds are merged and the best ``k`` kept, with true distances.  When
-    the cohort fits one block the search is exact.
+    Candidates are found on short projections of the vectors: first within buckets
+    of about ``bucket_rows`` samples, then among neighbours of neighbours, round after
+    round until hardly any list changes.  The best candidates, twice as many as asked
+    for, get their true distances from the whole vectors.  The work grows with the
+    number of samples, not with its square.  Same shape as :func:`knn_graph`:
+    exactly ``min(n_neighbors, m - 1)`` rows per sample.
     """
     m, n = matrix_shape(features)
     k = min(n_neighbors, m - 1)
     if k < 1:
         return features.sparkSession.createDataFrame([], KNN_DDL + ", rank int")
-    n_buckets = block_count(m, n, block_bytes)
-    if n_buckets <= 1:
-        return knn_graph(features, n_neighbors, n_blocks=1)
-    rounds = []
-    for r in range(n_projections):
-        rng = np.random.default_rng(seed + r)
-        direction = F.array(*[F.lit(float(v)) for v in rng.standard_normal(n)])
-        proj = F.aggregate(F.zip_with("features", direction, lambda a, b: a * b),
-                           F.lit(0.0), lambda acc, v: acc + v)
-        projected = features.select("id", "features", proj.alias("p"))
-        # two bucketings per direction, the second shifted by half a bucket, so
-        # that close pairs cut apart by one boundary meet in the other
-        for shift in (0.0, 0.5):
-            cuts = [(i + 1 - shift) / n_buckets for i in range(n_buckets - (0 if shift else 1))]
-            bounds = projected.agg(F.percentile_approx("p", cuts, 10_000).alias("b")).first()["b"]
-            edges = F.array(*[F.lit(float(v)) for v in bounds])
-            bucket = F.size(F.filter(edges, lambda e: e <= F.col("p"))) + F.lit(int(shift * 2) * (n_buckets + 1))
-            cells = projected.select("id", "features", bucket.alias("block"),
-                                     bucket.alias("lo"), bucket.alias("hi"))
-            rounds.append(cells.groupBy("lo", "hi").applyInPandas(_knn_kernel(k), KNN_DDL))
-    candidates = rounds[0]
-    for extra in rounds[1:]:
-        candidates = candidates.unionByName(extra)
-    return rank_neighbours(candidates, k)
+    c = 2 * k
+    vectors = checkpointed(sketches(features, m, n, seed))
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return checkpointed(rank_neighbours(candidates.dropDuplicates(["src", "dst"]), c).drop("rank"))
+
+    lists = best(_first_lists(vectors, m, k, c, bucket_rows))
+    changed = m * c
+    while changed > SETTLED * m * c:
+        refined = best(lists.unionByName(_neighbours_of_neighbours(lists, vectors, m, c)))
+        changed = refined.join(lists, ["src", "dst"], "left_anti").count()
+        lists = refined
+    return rank_neighbours(_true_distances(lists, features), k)
 
 
 # --------------------------------------------------------------------------- components

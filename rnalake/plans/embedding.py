@@ -73,7 +73,7 @@ def knn_graph(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_knn_graph(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate neighbour lists by random-projection bucketing."""
+    """Approximate neighbour lists, refined among neighbours of neighbours."""
     return nb.approx_knn_graph(_inputs(spark, source_dir, with_knn=False).features, N_NEIGHBORS)
 
 

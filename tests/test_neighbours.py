@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rnalake.operators import layout
 from rnalake.operators import neighbours as nb
+from rnalake.operators.sizing import checkpointed
 
 
 def _features(spark, vectors):
@@ -62,13 +63,36 @@ def test_pairwise_distances_all_pairs(spark, vectors):
         assert r.dist == pytest.approx(float(np.sqrt(((x[i] - x[j]) ** 2).sum())))
 
 
-def test_approx_knn_recall(spark, vectors):
-    exact = nb.knn_graph(_features(spark, vectors), 5).collect()
-    approx = nb.approx_knn_graph(_features(spark, vectors), 5, block_bytes=6 * 8 * 12).collect()
-    truth = {(r.src, r.dst) for r in exact}
-    found = {(r.src, r.dst) for r in approx}
-    assert len(found & truth) / len(truth) >= 0.5
-    assert all(r.rank <= 5 for r in approx)
+def test_approx_knn_recall_with_small_buckets(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2_000, 12)) @ rng.normal(size=(12, 300)) + 0.1 * rng.normal(size=(2_000, 300))
+    feats = checkpointed(_features(spark, x))
+    truth = {(r.src, r.dst) for r in nb.knn_graph(feats, 15).collect()}
+    rows = nb.approx_knn_graph(feats, 15, bucket_rows=100).collect()
+    found = {(r.src, r.dst) for r in rows}
+    assert len(found & truth) >= 0.9 * len(truth)
+    assert len({r.src for r in rows}) == 2_000 and {(r.src, r.rank) for r in rows} == {(s, k) for s, _ in truth for k in range(1, 16)}
+    assert len(found) == len(rows) and all(a != b for a, b in found)
+    for r in rows[:50]:
+        assert r.dist == pytest.approx(float(np.linalg.norm(x[int(r.src[1:])] - x[int(r.dst[1:])])))
+
+
+def test_approx_knn_of_copies_and_tiny_cohorts(spark):
+    same = nb.approx_knn_graph(_features(spark, np.ones((60, 3))), 4, bucket_rows=10).collect()
+    assert len(same) == 240 and all(r.dist == 0.0 and r.src != r.dst for r in same)
+    assert len(nb.approx_knn_graph(_features(spark, np.eye(3)), 15).collect()) == 6
+    assert nb.approx_knn_graph(_features(spark, np.eye(1)), 15).collect() == []
+
+
+def test_blocks_bound_the_distance_matrix():
+    assert nb.block_count(100_000, 2) > 10
+
+
+def test_a_long_chain_is_one_component(spark):
+    nodes = spark.range(300).select(F.format_string("n%03d", "id").alias("id"))
+    edges = spark.range(299).select(F.format_string("n%03d", "id").alias("src"),
+                                    F.format_string("n%03d", F.col("id") + 1).alias("dst"))
+    assert {(r.component, r.size) for r in nb.connected_components(nodes, edges).collect()} == {("n000", 300)}
 
 
 def test_fuzzy_graph_is_symmetric(spark, vectors):
