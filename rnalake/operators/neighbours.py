@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rnalake.operators.profiles import with_validity
+from rnalake.operators.profiles import HOT_ID_ROWS, pack_profiles, with_validity
 from rnalake.operators.sizing import bounded_broadcast, checkpointed
 
 # The distance kernels run in Python workers; shipping them by value means the
@@ -64,6 +64,39 @@ def feature_matrix(profiles: DataFrame, annotations: DataFrame, strict: bool = F
             .select("id", F.col("norm_counts_arr").alias("features")))
 
 
+def embeddable_profiles(counts: DataFrame, annotations: DataFrame | None = None, strict: bool = False) -> DataFrame:
+    """The profiles behind :func:`feature_matrix`, from long ``gene_id, counts, id`` rows.
+
+    Aggregates per file decide first which files can take part: their genes, as a
+    fingerprint free of order, are the most common ones, and no z-score will be NULL.
+    Only those are packed, so a directory of replicate runs never is.  The packed gene
+    lists are then compared exactly with the reference list.  Without ``annotations``
+    all valid files take part, annotated or not.
+    """
+    gene = F.xxhash64("gene_id")
+    genes = ["n_genes", "mixed", "total"]
+    files = checkpointed(counts.groupBy("id").agg(
+        F.count("*").alias("n_genes"), F.bit_xor(gene).alias("mixed"), F.sum(gene.bitwiseAND(0x7FFFFFFF)).alias("total"),
+        ((F.count("counts") == F.count("*")) & (F.stddev_samp("counts") > 0)).alias("complete")))
+    lists = checkpointed(files.groupBy(*genes).agg(F.count("*").alias("n_files"), F.min("id").alias("example")))
+    common = lists.where(F.col("n_files") == lists.agg(F.max("n_files")).first()[0])
+    annotated = files.select("id")
+    if annotations is not None:
+        annotated = checkpointed(annotations.select(F.col("file_id").alias("id")).where("id IS NOT NULL").distinct())
+    fit = files.where("complete").join(common, genes, "left_semi").join(annotated, "id", "left_semi").select("id", "n_genes")
+    examples = common.select(F.col("example").alias("id"))
+    chosen = checkpointed(fit.union(files.join(examples, "id", "left_semi").select("id", "n_genes")).distinct())
+    packed = checkpointed(pack_profiles(counts.join(bounded_broadcast(chosen.select("id"), materialize=False), "id", "left_semi"),
+                                        hot_ids=chosen.where(F.col("n_genes") > HOT_ID_ROWS)))
+    reference = packed.join(examples, "id", "left_semi").agg(F.min("gene_id").alias("reference_genes"))
+    valid = with_validity(packed, reference).where("reason IS NULL").drop("reason").join(annotated, "id", "left_semi")
+    if strict:
+        bad = files.join(annotated, "id", "left_semi").join(valid, "id", "left_anti").select("id").limit(5).collect()
+        if bad:
+            raise ValueError(f"profiles unfit for embedding: {[r.id for r in bad]}")
+    return valid
+
+
 def matrix_shape(features: DataFrame) -> tuple[int, int]:
     """(number of samples, vector length) of a feature table."""
     row = features.agg(F.count("*").alias("m"), F.max(F.size("features")).alias("n")).first()

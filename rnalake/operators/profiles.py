@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rnalake.functions import parent_name
 from rnalake.operators.sizing import bounded_broadcast, checkpointed
 
 
@@ -56,22 +55,6 @@ def standardize(counts: DataFrame, key: str = "id", value: str = "counts",
 HOT_ID_ROWS = 1_000_000
 
 
-#: Bytes of count files above which a directory is treated as a hot key (about
-#: a million count lines).
-HOT_DIRECTORY_BYTES = 16 * 1024 * 1024
-
-
-def hot_directories(listing: DataFrame, max_bytes: int = HOT_DIRECTORY_BYTES) -> DataFrame:
-    """Ids whose count files hold more than ``max_bytes`` in the download listing.
-
-    ``listing`` has ``path`` and ``length`` per file; a cheap stand-in for
-    counting each id's lines, since the listing has one row per file.
-    """
-    return (listing.where(F.col("path").endswith(".counts.gz"))
-            .groupBy(parent_name("path").alias("id")).agg(F.sum("length").alias("_bytes"))
-            .where(F.col("_bytes") > max_bytes).select("id"))
-
-
 def _moment_columns():
     value = F.col("counts").cast("double")
     return [F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd")]
@@ -126,9 +109,8 @@ def pack_profiles(counts: DataFrame, hot_rows: int = HOT_ID_ROWS,
     pre-pass counts rows per id (a partial aggregate over two pruned columns);
     ids above ``hot_rows`` rows, such as a directory of replicate runs, are
     packed in two levels instead, so their sort is spread over tasks.  When
-    the caller already knows the hot ids (for example from the sizes in the
-    download listing, see :func:`hot_directories`) it passes them as
-    ``hot_ids`` and the pre-pass is skipped.
+    the caller already knows the hot ids it passes them as ``hot_ids`` and the
+    pre-pass is skipped.
     """
     if hot_ids is None:
         hot_ids = (counts.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))

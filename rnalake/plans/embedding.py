@@ -32,15 +32,17 @@ N_EPOCHS = 30
 @dataclass
 class MapInputs:
     cohort: Cohort
+    profiles: DataFrame
     features: DataFrame
     knn: DataFrame
 
 
 def _inputs(spark: SparkSession, source_dir: str, with_knn: bool = True) -> MapInputs:
     cohort = Cohort(spark, source_dir)
-    features = checkpointed(nb.feature_matrix(cohort.profiles, cohort.clinical_meta))
+    profiles = nb.embeddable_profiles(cohort.counts, cohort.clinical_meta)
+    features = checkpointed(profiles.select("id", F.col("norm_counts_arr").alias("features")))
     knn = checkpointed(nb.knn_graph(features, N_NEIGHBORS)) if with_knn else None
-    return MapInputs(cohort, features, knn)
+    return MapInputs(cohort, profiles, features, knn)
 
 
 def _gold_labels(cohort: Cohort) -> DataFrame:
@@ -58,8 +60,7 @@ def _embedding(inputs: MapInputs, seed: int = SEED, n_epochs: int = N_EPOCHS,
 
 def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """One equal-length, NULL-free z-score vector per annotated, valid profile."""
-    c = Cohort(spark, source_dir)
-    return nb.feature_matrix(c.profiles, c.clinical_meta)
+    return _inputs(spark, source_dir, with_knn=False).features
 
 
 def pairwise_distances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,10 +127,26 @@ def label_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_marker_genes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten genes that most distinguish each project from the other samples."""
     inputs = _inputs(spark, source_dir, with_knn=False)
-    genes = prof.reference_gene_list(inputs.cohort.profiles)
+    genes = inputs.profiles.select(F.col("gene_id").alias("reference_genes")).limit(1)
     return layout.label_marker_genes(inputs.features, _gold_labels(inputs.cohort), genes)
 
 
+def marker_gene_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean z-score of every project's marker genes in every project."""
+    inputs = _inputs(spark, source_dir, with_knn=False)
+    genes = inputs.profiles.select(F.col("gene_id").alias("reference_genes")).limit(1)
+    gold = _gold_labels(inputs.cohort)
+    return layout.marker_gene_heatmap(layout.label_centroids(inputs.features, gold),
+                                      layout.label_marker_genes(inputs.features, gold, genes), genes)
+
+
+def predict_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each valid sample's project as annotated and as its expression suggests."""
+    c = Cohort(spark, source_dir)
+    features = checkpointed(nb.embeddable_profiles(c.counts).select("id", F.col("norm_counts_arr").alias("features")))
+    return layout.predict_label(features, _gold_labels(c))
+
+
 def cluster_browser(spark: SparkSession, source_dir: str, label: str = "project_id",
                     n_neighbors: int = N_NEIGHBORS, min_dist: float = MIN_DIST,
                     n_components: int = N_COMPONENTS, seed: int = SEED,
@@ -161,7 +178,7 @@ def cohort_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     c = Cohort(spark, source_dir)
     downloaded = (c.downloads.where((F.col("length") > 0) & file_name("path").endswith(".counts.gz"))
                   .select(parent_name("path").alias("id")))
-    features = nb.feature_matrix(c.profiles, c.clinical_meta)
+    embeddable = nb.embeddable_profiles(c.counts, c.clinical_meta)
     stages = [
         ("manifest", c.manifest_raw.select("id")),
         ("downloaded", downloaded),
@@ -169,7 +186,7 @@ def cohort_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         ("profiled", c.counts.select("id")),
         ("annotated", c.clinical_meta.select(F.col("file_id").alias("id"))),
         ("gold", c.counts.select("id").join(c.clinical_meta.select(F.col("file_id").alias("id")), "id", "left_semi")),
-        ("embeddable", features.select("id")),
+        ("embeddable", embeddable.select("id")),
     ]
     parts = [df.agg(F.count_distinct("id").alias("n_files")).select(F.lit(name).alias("stage"), "n_files")
              for name, df in stages]

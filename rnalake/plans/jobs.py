@@ -17,10 +17,12 @@ from rnalake.operators import annotations as ann
 from rnalake.operators import downloads as dl
 from rnalake.operators import explore
 from rnalake.operators import profiles as prof
+from rnalake.operators.sizing import checkpointed
 from rnalake.plans.annotations import CLINICAL_META_SQL, DISTINCT_CLINICAL_SQL, FILE_CASES_SQL
 from rnalake.plans.cohort import Cohort
 from rnalake.plans.loading import READ_COUNTS_SQL
 from rnalake.session import fresh_dir
+from rnalake.sources import fetch, files, raw
 from rnalake.sources.store import TableStore
 
 #: Bronze tables by storage name, with their catalog names.
@@ -47,8 +49,36 @@ def write_note(name: str) -> str:
 
 
 def scratch_store(spark: SparkSession, purpose: str = "store") -> TableStore:
-    """An empty store in a new folder under the session's shared folder."""
-    return TableStore(spark, fresh_dir(spark, purpose))
+    """An empty store in a new folder under the session's shared folder, with a database of its own.
+
+    Its catalog entries never replace those of another store.
+    """
+    root = fresh_dir(spark, purpose)
+    return TableStore(spark, root, database=f"rnalake_{root[-12:]}")
+
+
+def acquire_release(store: TableStore, manifest_raw: DataFrame, dest: str, fetcher: fetch.Fetcher,
+                    mirror: fetch.Fetcher | None = None) -> DataFrame:
+    """Fetch a manifest's files into ``dest``; one outcome per id.  Rejected rows are stored with their reason."""
+    store.write(dl.validate_manifest(manifest_raw).where("NOT accepted"), "quarantine", "manifest")
+    attempts = fetch.acquire(store.spark, manifest_raw, dest, fetcher, mirror=mirror)
+    return fetch.outcomes(manifest_raw, attempts)
+
+
+def ingest_release(store: TableStore, manifest_raw: DataFrame, dest: str, fetcher: fetch.Fetcher,
+                   mirror: fetch.Fetcher | None = None) -> DataFrame:
+    """Fetch a later release and bring bronze expression and the silver profiles up to date with it.
+
+    A file id of the release replaces the stored rows of that id in both tables, so running
+    the job again changes nothing.  Returns the silver profile table.
+    """
+    fetched = acquire_release(store, manifest_raw, dest, fetcher, mirror).where("status = 'ok'").select("id")
+    counts = raw.read_counts(files.read_count_files(store.spark, dest)).join(fetched, "id", "left_semi")
+    counts = checkpointed(counts)
+    for layer, new in (("bronze", counts), ("silver", prof.pack_profiles(counts))):
+        kept = store.read(layer, "expression").join(counts.select("id").distinct(), "id", "left_anti")
+        store.write(kept.unionByName(new), layer, "expression", operation="merge")
+    return store.read("silver", "expression")
 
 
 def _summary(store: TableStore, layer: str, names) -> DataFrame:

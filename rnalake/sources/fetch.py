@@ -99,8 +99,8 @@ def fetch_files(manifest: DataFrame, dest: str, fetcher: Fetcher, parallelism: i
 
 
 def acquire(spark: SparkSession, manifest_raw: DataFrame, dest: str, fetcher: Fetcher,
-            parallelism: int = 64, retries: int = 1) -> DataFrame:
-    """Validate, fetch, and fetch the ids without a verified file again.
+            parallelism: int = 64, retries: int = 1, mirror: Fetcher | None = None) -> DataFrame:
+    """Validate, fetch, and fetch the ids without a verified file again, from ``mirror`` if there is one.
 
     Returns the status rows of every attempt with an ``attempt`` column.  Each
     attempt's status rows are written to the shared folder (which performs
@@ -108,10 +108,12 @@ def acquire(spark: SparkSession, manifest_raw: DataFrame, dest: str, fetcher: Fe
     """
     validated = dl.validate_manifest(manifest_raw)
     accepted = raw.read_manifest(validated.where("accepted").select(*manifest_raw.columns)).distinct()
+    # An accepted size is a number; one too large for its type fits no file.
+    accepted = accepted.withColumn("size", F.coalesce("size", F.lit(-1)))
     attempts = []
     todo = accepted
     for attempt in range(retries + 1):
-        status = fetch_files(todo, dest, fetcher, parallelism).withColumn("attempt", F.lit(attempt))
+        status = fetch_files(todo, dest, mirror if attempt and mirror else fetcher, parallelism).withColumn("attempt", F.lit(attempt))
         attempts.append(checkpointed(status))
         verified = attempts[-1].where(F.col("status").isin("fetched", "present")).select("id")
         todo = checkpointed(todo.join(verified, "id", "left_anti"))
@@ -121,3 +123,18 @@ def acquire(spark: SparkSession, manifest_raw: DataFrame, dest: str, fetcher: Fe
     for extra in attempts[1:]:
         out = out.unionByName(extra)
     return out
+
+
+def outcomes(manifest_raw: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per manifest id from the status rows of :func:`acquire`: ``id, status, attempts, path, bytes``.
+
+    'rejected' when the id was never requested, 'ok' when a verified file is in the tree,
+    else 'failed'.  A file that was there already takes no request.
+    """
+    kept = F.when(F.col("status").isin("fetched", "present"), F.struct("filename", "bytes"))
+    tried = attempts.groupBy("id").agg(F.max(kept).alias("file"),
+                                       F.count_if(F.col("status") != "present").cast("int").alias("attempts"))
+    status = (F.when(F.col("attempts").isNull(), "rejected").when(F.col("file").isNotNull(), "ok").otherwise("failed"))
+    return (manifest_raw.select("id").distinct().join(tried, "id", "left")
+            .select("id", status.alias("status"), F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                    F.concat("id", F.lit("/"), "file.filename").alias("path"), F.col("file.bytes").alias("bytes")))

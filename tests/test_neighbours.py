@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rnalake.operators import layout
 from rnalake.operators import neighbours as nb
+from rnalake.operators.profiles import pack_profiles
 from rnalake.operators.sizing import checkpointed
 
 
@@ -88,13 +89,6 @@ def test_blocks_bound_the_distance_matrix():
     assert nb.block_count(100_000, 2) > 10
 
 
-def test_a_long_chain_is_one_component(spark):
-    nodes = spark.range(300).select(F.format_string("n%03d", "id").alias("id"))
-    edges = spark.range(299).select(F.format_string("n%03d", "id").alias("src"),
-                                    F.format_string("n%03d", F.col("id") + 1).alias("dst"))
-    assert {(r.component, r.size) for r in nb.connected_components(nodes, edges).collect()} == {("n000", 300)}
-
-
 def test_fuzzy_graph_is_symmetric(spark, vectors):
     knn = nb.knn_graph(_features(spark, vectors), 5)
     rows = layout.fuzzy_graph(knn).collect()
@@ -160,3 +154,37 @@ def test_centroids_and_markers(spark):
     genes = spark.createDataFrame([(["g1", "g2"],)], "reference_genes array<string>")
     top = layout.label_marker_genes(feats, gold, genes).where("project_id = 'P'").orderBy("rank").collect()
     assert [r.gene_id for r in top] == ["g1", "g2"] and top[0].diff == pytest.approx(2.0)
+
+
+def test_marker_gene_heatmap_covers_every_project(spark):
+    cents = spark.createDataFrame([("P", 2, [2.0, 0.0, 4.0]), ("Q", 1, [0.0, 5.0, 1.0])], "project_id string, n_files long, centroid array<double>")
+    markers = spark.createDataFrame([("P", 1, "g1", 2.0), ("Q", 1, "g1", 1.0)], "project_id string, rank int, gene_id string, diff double")
+    genes = spark.createDataFrame([(["g1", "g2", "g1"],)], "reference_genes array<string>")
+    got = layout.marker_gene_heatmap(cents, markers, genes).collect()
+    assert sorted(map(tuple, got)) == [("P", "g1", 3.0), ("Q", "g1", 0.5)]
+
+
+def test_predicted_label_ignores_the_own_one(spark):
+    points = {"a": [0.0], "b": [1.0], "c": [10.0], "d": [11.0], "e": [9.0], "u": [2.0], "v": [8.0]}
+    feats = spark.createDataFrame(list(points.items()), "id string, features array<double>")
+    gold = spark.createDataFrame([("a", "P"), ("b", "P"), ("c", "Q"), ("d", "Q"), ("e", "P"), ("v", "P"), ("v", "Q")],
+                                 "id string, project_id string")
+    got = {r.id: (r.project_id, r.predicted) for r in layout.predict_label(feats, gold).collect()}
+    # e is labelled P but lies with Q; without it the mean of P is 0.5.
+    assert got == {"a": ("P", "P"), "b": ("P", "P"), "c": ("Q", "Q"), "d": ("Q", "Q"), "e": ("P", "Q"),
+                   "u": (None, "P"), "v": (None, "Q")}
+    lone = layout.predict_label(feats.where("id = 'a'"), gold).collect()
+    assert [tuple(r) for r in lone] == [("a", "P", None)]
+
+
+def test_embeddable_profiles_match_the_packed_route(spark):
+    genes = {"a": [("g1", 1), ("g2", 5)], "b": [("g2", 3), ("g1", 0)], "short": [("g1", 1)], "null": [("g1", None), ("g2", 4)],
+             "flat": [("g1", 2), ("g2", 2)], "runs": [("g1", 1), ("g1", 2), ("g2", 1), ("g2", 7)], "other": [("g1", 4), ("g2", 9)]}
+    counts = spark.createDataFrame([(g, c, i) for i, rows in genes.items() for g, c in rows], "gene_id string, counts int, id string")
+    notes = spark.createDataFrame([(i,) for i in genes if i != "other"] + [("a",), (None,), ("absent",)], "file_id string")
+    direct = nb.embeddable_profiles(counts, notes).select("id", "norm_counts_arr").collect()
+    packed = nb.feature_matrix(pack_profiles(counts), notes).collect()
+    assert {r[0]: r[1] for r in direct} == {r[0]: r[1] for r in packed} and sorted(r.id for r in direct) == ["a", "b"]
+    assert {r.id for r in nb.embeddable_profiles(counts).collect()} == {"a", "b", "other"}
+    with pytest.raises(ValueError, match="unfit"):
+        nb.embeddable_profiles(counts, notes, strict=True)
