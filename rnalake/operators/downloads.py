@@ -42,11 +42,6 @@ def validate_manifest(manifest: DataFrame) -> DataFrame:
                     F.col("reason").isNull().alias("accepted"), "reason"))
 
 
-def accepted_ids(validated: DataFrame) -> DataFrame:
-    """Distinct ids of accepted rows, the input of the fetch step."""
-    return validated.where("accepted").select("id").distinct()
-
-
 def missing_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Distinct manifest ids with no non-empty downloaded file in a directory of that name."""
     return (manifest.select("id").distinct()

@@ -123,23 +123,6 @@ def pack_profiles(counts: DataFrame, hot_rows: int = HOT_ID_ROWS,
             .unionByName(_pack_split(counts.join(hot, "id", "left_semi"))))
 
 
-def pack_standardized(standardized: DataFrame) -> DataFrame:
-    """Pack already standardized long rows (``gene_id, counts, id, counts_stand``).
-
-    Same layout as :func:`pack_profiles`, taking the z-scores as given.  Used
-    when the long table with z-scores is kept anyway.
-    """
-    per_gene = (standardized.groupBy("id", "gene_id")
-                .agg(F.sort_array(F.collect_list(F.struct("counts", "counts_stand"))).alias("runs")))
-    per_id = (per_gene.groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("gene_id", "runs"))).alias("genes")))
-    def field(name):
-        return F.flatten(F.transform("genes", lambda g: F.transform(g["runs"], lambda r: r[name])))
-    gene_arr = F.flatten(F.transform("genes", lambda g: F.array_repeat(g["gene_id"], F.size(g["runs"]))))
-    return per_id.select("id", field("counts_stand").alias("norm_counts_arr"),
-                         gene_arr.alias("gene_id"), field("counts").alias("counts_arr"))
-
-
 # --------------------------------------------------------------------------- profile checks
 
 def probe_profiles(profiles: DataFrame, positions=(0, 10, 20, 30)) -> DataFrame:
