@@ -47,9 +47,10 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
     """One row per line with its place, its leaf in the tree and a hash of its form."""
+    # Masked inside the array, and exploded without a filter on its size, each line is masked once.
+    forms = F.transform(F.split("text", "\n"), masked)
     lines = (identified(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
-             .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .select("doc_id", "version", "line", masked(F.col("content")).alias("form")))
+             .select("doc_id", "version", F.posexplode_outer(forms).alias("line", "form")))
     tokens = F.length("form") - F.length(F.replace("form", F.lit(" "), F.lit(""))) + 1
     return (lines.withColumn("tokens", tokens).where(F.col("tokens") >= MIN_TOKENS)
             .withColumn("leaf", F.xxhash64("tokens", F.substring_index("form", " ", LEAD)))
@@ -62,8 +63,8 @@ def generalised(docs: DataFrame, by_form: DataFrame, min_docs: int) -> DataFrame
               .agg(F.count("*").alias("forms"), F.sum("docs").alias("docs"))
               .where((F.col("forms") > 1) & (F.col("docs") >= min_docs)).select("leaf", "forms"))
     # Each form is read from the one place that stands for it.
-    wanted = (by_form.join(varied, "leaf").groupBy("place.doc_id", "place.version")
-              .agg(F.collect_list(F.struct("place.line", "leaf", "hash", "forms")).alias("wanted")))
+    wanted = (by_form.join(varied, "leaf").groupBy("doc_id", "version")
+              .agg(F.collect_list(F.struct("line", "leaf", "hash", "forms")).alias("wanted")))
     wanted = bounded_broadcast(wanted.select(F.col("doc_id").alias("w_id"), F.col("version").alias("w_version"), "wanted"), 200_000)
     found = identified(docs).join(wanted, (F.col("doc_id") == F.col("w_id")) & (F.col("version") == F.col("w_version")))
     found = found.dropDuplicates(["doc_id", "version"])
@@ -89,9 +90,11 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     document with the smallest id and go from all others.
     """
     places = checkpointed(parsed_lines(docs).select("doc_id", "version", "line", "tokens", "leaf", "hash"))
-    by_form = (places.groupBy("leaf", "hash", "tokens", "doc_id").agg(F.min(F.struct("version", "line")).alias("at"))
+    # Lines that tie for a place have the same form, so any of them can stand for it.
+    by_form = (places.groupBy("leaf", "hash", "tokens", "doc_id").agg(F.min("version").alias("version"), F.min_by("line", "version").alias("line"))
                .groupBy("leaf", "hash", "tokens")
-               .agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "at.version", "at.line")).alias("place")))
+               .agg(F.count("*").alias("docs"), F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version"),
+                    F.min_by("line", "doc_id").alias("line")))
     general = generalised(docs, by_form, min_docs)
     template = F.coalesce(F.col("general"), F.col("hash"))
     placed = places.join(general.select("hash", F.col("leaf").alias("general")), "hash", "left").select(
