@@ -52,7 +52,8 @@ def ngram_set(text: str | None, words: int) -> np.ndarray:
     for k in range(size):
         grams = (grams ^ h[k:len(h) - size + 1 + k]) * MIX[0]
         grams ^= grams >> np.uint64(32)
-    return np.unique(scrambled(grams))
+    grams = np.sort(scrambled(grams))
+    return grams[np.concatenate(([True], grams[1:] != grams[:-1]))]
 
 
 def frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
