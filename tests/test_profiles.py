@@ -82,6 +82,16 @@ def test_invalid_and_summary(counts):
     assert probes["A"] == (0, None)
 
 
+def test_count_quantiles_golden(counts):
+    got = {r.id: (r.p50, r.p90) for r in prof.count_quantiles(counts).collect()}
+    assert got == {"A": (10, 20), "B": (4, 6), "C": (5, 5), "D": (7, 7), "E": (1, 3)}
+
+
+def test_approx_gene_detection_golden(counts):
+    got = {r.gene_id: r.n_files for r in prof.approx_gene_detection(counts).collect()}
+    assert got == {"g1": 4, "g2": 3, "g3": 4}
+
+
 def test_annotation_joins_golden(spark, counts):
     clinical = raw.read_clinical(cohort.clinical(spark))
     pairs = ann.file_cases(cohort.metadata(spark))
