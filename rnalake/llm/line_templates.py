@@ -1,9 +1,9 @@
 """Removal of lines that recur across documents, by a fixed-depth tree of line templates.
 
 The tree has two levels above its leaves: the number of tokens in a line and its first
-tokens.  Tokens that hold a digit are variable fields from the start.  Within a leaf,
-lines vote on each position: a token that most forms of the line share is fixed, any
-other position is a variable field.  A line that agrees with its leaf's template in
+tokens.  Tokens that hold a digit are variable fields from the start.  A leaf can hold
+several templates: words that many of its forms share in the same position are fixed,
+any other position is a variable field.  A line that agrees with a template of its leaf in
 enough positions belongs to it; any other line is a template of its own.  Everything
 is DataFrame functions: lines travel as hashes, and text is only moved for leaves that
 hold several forms, and once to rewrite the documents.
@@ -22,7 +22,7 @@ LEAD = 3
 MIN_DOCS = 3
 #: Shorter lines are never dropped: they coincide by chance.
 MIN_TOKENS = 3
-#: Fixed tokens that a line shares with its leaf's template, as a share and at least.
+#: Fixed tokens that a line shares with its template, as a share and at least.
 SIMILAR = 0.7
 MIN_FIXED = 6
 
@@ -58,36 +58,67 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
 
 
 def generalised(docs: DataFrame, by_form: DataFrame, min_docs: int) -> DataFrame:
-    """leaf and hash of the forms that agree with the template of their leaf."""
+    """hash and template of the forms that agree with a template of their leaf, once for each such template."""
     varied = (by_form.where(F.col("tokens") >= MIN_FIXED).groupBy("leaf")
               .agg(F.count("*").alias("forms"), F.sum("docs").alias("docs"))
               .where((F.col("forms") > 1) & (F.col("docs") >= min_docs)).select("leaf", "forms"))
     # Each form is read from the one place that stands for it.
     wanted = (by_form.join(varied, "leaf").groupBy("doc_id", "version")
-              .agg(F.collect_list(F.struct("line", "leaf", "hash", "forms")).alias("wanted")))
+              .agg(F.collect_list(F.struct("line", "leaf", "hash", "forms", "docs")).alias("wanted")))
     wanted = bounded_broadcast(wanted.select(F.col("doc_id").alias("w_id"), F.col("version").alias("w_version"), "wanted"), 200_000)
     found = identified(docs).join(wanted, (F.col("doc_id") == F.col("w_id")) & (F.col("version") == F.col("w_version")))
     found = found.dropDuplicates(["doc_id", "version"])
     texts = found.select(F.inline(bound(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
-        w["leaf"].alias("leaf"), w["hash"].alias("hash"), w["forms"].alias("forms"), lines[w["line"]].alias("content"))))))
-    texts = texts.select("leaf", "hash", "forms", F.split(masked(F.col("content")), " ").alias("words"))
-    texts = checkpointed(texts)
-    votes = (texts.select("leaf", "forms", F.posexplode("words").alias("place", "word"))
-             .groupBy("leaf", "forms", "place", "word").count()
-             .groupBy("leaf", "forms", "place").agg(F.max(F.struct("count", "word")).alias("top")))
-    fixed = F.when(F.col("top.count") * 2 > F.col("forms"), F.col("top.word"))
-    templates = (votes.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", fixed.alias("word")))).alias("t"))
-                 .select("leaf", F.col("t.word").alias("template")))
-    agreeing = F.size(F.filter(F.zip_with("words", "template", lambda a, b: a == b), lambda same: same))
-    return (texts.join(templates, "leaf")
-            .where((agreeing >= MIN_FIXED) & (agreeing >= SIMILAR * F.size("words"))).select("leaf", "hash"))
+        w["leaf"].alias("leaf"), w["hash"].alias("hash"), w["forms"].alias("forms"), w["docs"].alias("docs"),
+        lines[w["line"]].alias("content"))))))
+    texts = checkpointed(texts.select("leaf", "hash", "forms", "docs", F.split(masked(F.col("content")), " ").alias("words")))
+    # A word in its place is a number from here on.  The leading words are the same throughout a leaf.
+    rest = F.slice("words", LEAD + 1, F.size("words"))
+    words = texts.select("leaf", "hash", "forms", "docs", F.size("words").alias("tokens"),
+                         F.explode(F.transform(rest, lambda word, place: F.xxhash64("leaf", place, word))).alias("word"))
+    common = bounded_broadcast(words.groupBy("word").count().where("count > 1"))
+    known = (words.join(common, "word").groupBy("leaf", "hash", "forms", "docs", "tokens")
+             .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("shared")))
+    known = checkpointed(known.where(enough(F.size("shared"))))
+    templates = bounded_broadcast(leaf_templates(known, min_docs))
+    return (known.join(templates, "leaf").where(enough(F.size(F.array_intersect("shared.word", "fixed"))))
+            .select("hash", F.xxhash64("leaf", "fixed").alias("general")))
+
+
+def enough(agreeing: Column) -> Column:
+    """Whether a form of ``tokens`` words belongs to a template that it shares so many words after the leading ones with."""
+    return (agreeing + LEAD >= MIN_FIXED) & (agreeing + LEAD >= SIMILAR * F.col("tokens"))
+
+
+def leaf_templates(known: DataFrame, min_docs: int) -> DataFrame:
+    """leaf and ``fixed``, the words of each template after the leading ones.
+
+    The fixed words of a template are in all its forms, those in its fields in fewer.  So
+    its forms are left with the same words when all rarer ones are taken away.  How rare
+    that is differs, so each form tries every count among its words and proposes what is
+    left in the most documents.  The words that most forms of a leaf share are a template, too.
+    """
+    def at_least(count: Column) -> Column:
+        return F.transform(F.filter("shared", lambda s: s["count"] >= count), lambda s: s["word"])
+
+    left = F.transform(F.array_distinct("shared.count"), at_least)
+    tried = known.select("leaf", "hash", "docs", "tokens", F.explode(left).alias("fixed")).where(enough(F.size("fixed")))
+    tried = tried.withColumn("key", F.xxhash64("leaf", "fixed"))
+    support = (tried.groupBy("key").agg(F.count("*").alias("forms"), F.sum("docs").alias("support"))
+               .where((F.col("forms") > 1) & (F.col("support") >= min_docs)).select("key", "support"))
+    proposed = (tried.join(support, "key").groupBy("leaf", "hash")
+                .agg(F.max(F.struct("support", F.size("fixed").alias("size"), "fixed")).alias("best")).select("leaf", "best.fixed"))
+    most = (known.select("leaf", "forms", F.explode("shared").alias("s")).where(F.col("s.count") * 2 > F.col("forms"))
+            .groupBy("leaf").agg(F.sort_array(F.collect_set("s.word")).alias("fixed")))
+    return proposed.union(most).distinct()
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """doc_id, version and the sorted numbers of the lines to drop, for documents that have any.
 
     A template recurs when it occurs in ``min_docs`` documents; its lines stay in the
-    document with the smallest id and go from all others.
+    document with the smallest id and go from all others.  For a line of several templates,
+    that in the most documents decides.
     """
     places = checkpointed(parsed_lines(docs).select("doc_id", "version", "line", "tokens", "leaf", "hash"))
     # Lines that tie for a place have the same form, so any of them can stand for it.
@@ -97,12 +128,13 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
                     F.min_by("line", "doc_id").alias("line")))
     general = generalised(docs, by_form, min_docs)
     template = F.coalesce(F.col("general"), F.col("hash"))
-    placed = places.join(general.select("hash", F.col("leaf").alias("general")), "hash", "left").select(
+    placed = places.join(general, "hash", "left").select(
         "doc_id", "version", "line", template.alias("template"))
     recurring = (placed.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
                  .groupBy("template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("kept_in"))
-                 .where(F.col("docs") >= min_docs).drop("docs"))
-    return (placed.join(recurring, "template").where("doc_id <> kept_in")
+                 .where(F.col("docs") >= min_docs))
+    return (placed.join(recurring, "template").groupBy("doc_id", "version", "line")
+            .agg(F.max(F.struct("docs", "template", "kept_in")).alias("largest")).where("doc_id <> largest.kept_in")
             .groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("dropped")))
 
 

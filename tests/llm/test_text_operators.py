@@ -35,6 +35,24 @@ def test_recurring_templates_stay_in_their_first_document(spark):
     assert [got[i].dropped_lines for i in (1, 2, 3)] == [2, 2, 2]
 
 
+def test_a_leaf_holds_several_templates(spark):
+    names = ["ann", "bob", "eva", "ian"]
+    lines = [f"this page was written by {n} for the town library" for n in names]
+    lines += [f"this page was printed on {n} paper without any colour" for n in ("white", "grey", "brown", "thick")]
+    lines += [f"this page was {' '.join(w + x for w in 'abcdefg')}" for x in "pqrstuvw"]
+    texts = [f"{line}\nown{chr(97 + i)}" for i, line in enumerate(lines)]
+    got = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert {i for i, n in got.items() if n} == {1, 2, 3, 5, 6, 7}
+
+
+def test_a_word_in_a_field_does_not_split_a_template(spark):
+    places = ["rome", "rome", "oslo", "oslo", "bonn", "bonn"]
+    texts = [f"news from our office in {p} written by {n} this morning" for p, n in zip(places, ["ann", "bob", "eva", "ian", "kim", "lee"], strict=True)]
+    texts += [f"news from our {' '.join(w + x for w in 'abcdefgh')}" for x in "pqrstuvw"]
+    got = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert {i for i, n in got.items() if n} == {1, 2, 3, 4, 5}
+
+
 def test_lines_in_fewer_documents_and_short_lines_stay(spark):
     texts = ["Yes.\nthe same line here", "Yes.\nthe same line here", "Yes.\nthe same line here\nthe same line here"]
     rows = line_templates.drop_recurring_lines(documents(spark, texts), min_docs=4).collect()
