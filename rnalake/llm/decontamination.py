@@ -3,8 +3,8 @@
 1.  Stretches of a document that hold any five-word shingle of the benchmark are cut out;
     a window without one has similarity 0.  Equal stretches of different documents are
     searched once, so a passage that millions of documents share costs no more than one.
-2.  In every distinct stretch, each window with as many shingles as some item gets a
-    64-bit SimHash of its weighted shingles.
+2.  In every distinct stretch, each window with as many shingles as some item, repeats
+    included, gets a 64-bit SimHash of its distinct weighted shingles.
 3.  Fingerprints are split into blocks.  Two that differ in at most ``RADIUS`` bits differ
     in at most two bits of some block, so that looking up every item under all such
     variants of its blocks finds all pairs within the radius.
@@ -108,14 +108,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     the most similar one is returned, then the first.  Null or wordless texts, null ids and
     empty tables find nothing; repeated rows of an item or document count once.
     """
-    own = (benchmark.where("item_id IS NOT NULL").select("item_id", F.array_distinct(shingles(F.col("text"))).alias("s"))
-           .where(F.size("s") > 0).select("item_id", F.explode("s").alias("shingle")).distinct())
-    own = checkpointed(own)
+    texts = checkpointed(benchmark.where("item_id IS NOT NULL").select("item_id", shingles(F.col("text")).alias("s"))
+                         .where(F.size("s") > 0).distinct())
+    own = checkpointed(texts.select("item_id", F.explode("s").alias("shingle")).distinct())
+    # An item that repeats itself is longer than its distinct shingles.
+    lengths = texts.groupBy("item_id").agg(F.sum(F.size("s")).cast("int").alias("size"))
     items = own.select("item_id").distinct().count()
     known = checkpointed(own.groupBy("shingle").agg(F.least(F.count("*"), F.lit(LEVELS - 1)).alias("level")))
     targets = (own.join(known, "shingle").groupBy("item_id")
                .agg(F.collect_list(coded(F.col("shingle"), F.col("level"))).alias("codes")))
-    targets = checkpointed(targets.withColumn("size", F.size("codes")))
+    targets = checkpointed(targets.join(lengths, "item_id"))
     sizes = targets.agg(F.coalesce(F.max("size"), F.lit(1)).alias("most")).first()
 
     runs = stretches(docs, known, gap=max(WORDS, sizes.most // 4))

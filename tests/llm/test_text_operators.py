@@ -150,6 +150,16 @@ def test_passages_are_found_whole_and_slightly_changed(spark):
     assert got[1, 2].start == 30 and 0.8 <= got[3, 3].similarity < 1
 
 
+def test_an_item_that_repeats_itself_is_found(spark):
+    rng = random.Random(6)
+    item = prose(rng, 30) + prose(rng, 10) * 4 + prose(rng, 30)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (1, " ".join(item))], "item_id long, text string")
+    docs = documents(spark, [" ".join(prose(rng, 25) + item + prose(rng, 25)), " ".join(prose(rng, 90))])
+    got = decontamination.find_benchmark_passages(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.start) for r in got] == [(0, 1, 25)]
+    assert got[0].similarity == pytest.approx(1)
+
+
 def test_benchmark_search_without_rows(spark):
     docs = documents(spark, ["a b c d e f"])
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
