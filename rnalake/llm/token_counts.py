@@ -1,7 +1,8 @@
 """Token counts under a unigram vocabulary, without building the tokens.
 
-A text is cut into units at its spaces, each unit starting with the vocabulary's space
-mark.  In a unit, an Aho-Corasick automaton finds every vocabulary piece in one sweep,
+A text is cut into units before each run of spaces, and a unit starts with the vocabulary's
+mark for each space of its run.  That is exact for vocabularies whose pieces have space
+marks only at their start.  In a unit, an Aho-Corasick automaton finds every vocabulary piece in one sweep,
 and a Viterbi pass keeps, for each position, the best total score and the number of
 pieces on the way there.  Of equal scores the path with the longer last piece wins, as
 in the tokenizer itself.  A character without a piece counts as its UTF-8 bytes.
@@ -9,6 +10,7 @@ in the tokenizer itself.  A character without a piece counts as its UTF-8 bytes.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame
 from rnalake.llm.texts import per_batch
 
 SPACE = "▁"
+#: The first space of each run that follows something else.
+RUN = re.compile("(?<=[^ ]) ")
 #: How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -38,7 +42,7 @@ class PieceCounter(dict):
     def __missing__(self, unit: str) -> int:
         if len(self) >= self.limit:
             self.clear()
-        self[unit] = n = self.best_count(SPACE + unit)
+        self[unit] = n = self.best_count(SPACE + unit.replace(" ", SPACE))
         return n
 
     def best_count(self, unit: str) -> int:
@@ -62,7 +66,10 @@ class PieceCounter(dict):
         return count[-1]
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, text.split(" "))) if text else 0
+        if not text:
+            return 0
+        units = RUN.split(text) if "  " in text or text[0] == " " else text.split(" ")
+        return sum(map(self.__getitem__, units))
 
 
 @lru_cache(maxsize=2)

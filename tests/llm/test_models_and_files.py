@@ -128,9 +128,10 @@ def test_token_counts_equal_the_tokenizer(spark):
     model = SentencePieceProcessor(model_file=path)
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
     unigram = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
-    unigram.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="never", split=True)
+    unigram.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="never", split=False)
     rng = random.Random(1)
     texts = [t for t in TEXTS if t is None or "<|" not in t]
+    texts += ["def f(x):\n    if x:\n        return  1\n", "  name        size\n  left          12   ", "     "]
     texts += ["".join(rng.choice("etaoin shrdlu  ÄЖ漢\n") for _ in range(rng.randrange(200))) for _ in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()}
