@@ -20,8 +20,12 @@ from rnalake.operators.sizing import bounded_broadcast, checkpointed
 LEAD = 3
 #: Documents that a template occurs in before it counts as recurring.
 MIN_DOCS = 3
-#: Shorter lines are never dropped: they coincide by chance.
+#: Characters of scripts that put no spaces between words, and of their punctuation.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF"
+#: Lines with fewer tokens are never dropped, because they coincide by chance, unless they are LONG.
 MIN_TOKENS = 3
+#: Many characters, of which those of unspaced scripts say more.
+LONG = rf".{{30}}|(?:[{UNSPACED}][^{UNSPACED}]*){{6}}"
 #: Fixed tokens that a line shares with its template, as a share and at least.
 SIMILAR = 0.7
 MIN_FIXED = 6
@@ -35,9 +39,13 @@ def bound(value: Column, use) -> Column:
 
 
 def masked(line: Column) -> Column:
-    """The line without outer white space, with a mark in place of each token that holds a digit."""
+    """The line without outer white space, with a mark in place of each token that holds a digit.
+
+    Tabs separate tokens like spaces.  In a script without spaces, only the number itself is replaced.
+    """
     line = F.btrim(line, F.lit(" \t\r"))
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*[0-9]\S*", FIELD)).otherwise(line)
+    line = F.when(line.contains("\t"), F.regexp_replace(line, r"[ \t]+", " ")).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, rf"[^\s0-9{UNSPACED}]*[0-9][^\s{UNSPACED}]*", FIELD)).otherwise(line)
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     lines = (identified(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
              .select("doc_id", "version", F.posexplode_outer(forms).alias("line", "form")))
     tokens = F.length("form") - F.length(F.replace("form", F.lit(" "), F.lit(""))) + 1
-    return (lines.withColumn("tokens", tokens).where(F.col("tokens") >= MIN_TOKENS)
+    return (lines.withColumn("tokens", tokens).where((F.col("tokens") >= MIN_TOKENS) | F.col("form").rlike(LONG))
             .withColumn("leaf", F.xxhash64("tokens", F.substring_index("form", " ", LEAD)))
             .withColumn("hash", F.xxhash64("form")))
 

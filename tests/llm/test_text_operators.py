@@ -53,6 +53,13 @@ def test_a_word_in_a_field_does_not_split_a_template(spark):
     assert {i for i, n in got.items() if n} == {1, 2, 3, 4, 5}
 
 
+@pytest.mark.parametrize("line", ["版权所有，未经许可不得转载", "本页共有{}人阅读过", "สงวนลิขสิทธิ์ห้ามคัดลอก", "home\tabout\tcontact"])
+def test_recurring_lines_without_spaces_go(spark, line):
+    texts = [f"own{c}\n{line.format(i + 10)}\n目录\n{i}月{i}日" for i, c in enumerate("abc")]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "ownb\n目录\n1月1日", 2: "ownc\n目录\n2月2日"}
+
+
 def test_lines_in_fewer_documents_and_short_lines_stay(spark):
     texts = ["Yes.\nthe same line here", "Yes.\nthe same line here", "Yes.\nthe same line here\nthe same line here"]
     rows = line_templates.drop_recurring_lines(documents(spark, texts), min_docs=4).collect()
