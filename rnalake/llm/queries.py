@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rnalake.llm import decontamination, language, line_templates, ngram_join, packing, quality, token_counts, toxicity, vector_search, warc
+from rnalake.llm import decontamination, language, language_model, line_templates, ngram_join, packing, quality, token_counts, toxicity, vector_codes, vector_search, warc, whitening
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,20 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents grouped by links of at least 85 % similarity between their four-word n-grams."""
     return ngram_join.join_similar(table(spark, source_dir, "documents"), words=4, percent=85)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's coordinates along the four main directions of all vectors, scaled to unit variance."""
+    return whitening.whiten(table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, with its error."""
+    return vector_codes.compress(table(spark, source_dir, "embeddings"), "vec_id", "embedding", "label")
+
+
+def text_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document's text is; a seventh of the documents teaches the model nothing."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = language_model.score(table(spark, source_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,4 +1,4 @@
-"""Shared helpers: word hashing in tasks, hold-out folds and bounded training samples."""
+"""Shared helpers: word hashing in tasks, hold-out folds, bounded training samples and vectors of whole numbers."""
 
 from __future__ import annotations
 
@@ -80,3 +80,24 @@ def small_batches(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordB
     """Slices of a batch, for work that needs more memory per row than the row itself."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
+
+
+def finite_vectors(vectors: DataFrame, id_column: str, vector_column: str, label_column: str | None = None) -> DataFrame:
+    """vec_id and ``x``, the vector in whole 256ths, rounded down; with a label column also ``label``.
+
+    Leaves out vectors that are null, empty, hold a null or non-finite number, or have
+    another length than most of the others (of equally common lengths, the longest stays).
+    """
+    v = F.col(vector_column)
+    infinite = F.lit(float("inf"))
+    fine = vectors.where((F.size(v) > 0) & F.forall(v, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < infinite)))
+    length = fine.groupBy(F.size(v).alias("d")).count().orderBy(F.desc("count"), F.desc("d")).first()
+    label = [F.col(label_column).alias("label")] if label_column else []
+    return (fine.where(F.size(v) == (length.d if length else 0))
+            .select(F.col(id_column).cast("long").alias("vec_id"), *label,
+                    F.transform(v, lambda c: F.floor(c.cast("double") * 256).cast("long")).alias("x")))
+
+
+def matrix_of(column: pa.Array) -> np.ndarray:
+    """A matrix with a row per list of an Arrow column; all lists are equally long."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
