@@ -75,9 +75,8 @@ def ingest_release(store: TableStore, manifest_raw: DataFrame, dest: str, fetche
     fetched = acquire_release(store, manifest_raw, dest, fetcher, mirror).where("status = 'ok'").select("id")
     counts = raw.read_counts(files.read_count_files(store.spark, dest)).join(fetched, "id", "left_semi")
     counts = checkpointed(counts)
-    for layer, new in (("bronze", counts), ("silver", prof.pack_profiles(counts))):
-        kept = store.read(layer, "expression").join(counts.select("id").distinct(), "id", "left_anti")
-        store.write(kept.unionByName(new), layer, "expression", operation="merge")
+    store.merge(counts, "bronze", "expression", "id")
+    store.merge(prof.pack_profiles(counts), "silver", "expression", "id")
     return store.read("silver", "expression")
 
 

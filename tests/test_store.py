@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from rnalake.session import fresh_dir
 from rnalake.sources.store import TableStore
@@ -46,3 +49,61 @@ def test_reopened_store_sees_earlier_tables(spark, store):
     assert again.read("gold", "x").count() == 4
     again.write(spark.range(2), "gold", "x")
     assert [r.version for r in again.history().collect()] == [1, 0]
+
+
+def data_files(folder):
+    """Path and time of change of every data file below a folder."""
+    found = [os.path.join(top, f) for top, _, names in os.walk(urlparse(folder).path) for f in names if f.endswith(".parquet")]
+    return {f: os.stat(f).st_mtime_ns for f in found}
+
+
+def numbers(spark, ids, factor):
+    return spark.createDataFrame([(f"k{i}", i * factor) for i in ids], "k string, v long")
+
+
+def test_merge_writes_only_touched_partitions(spark, store):
+    store.write(numbers(spark, range(100), 1), "silver", "t")
+    assert store.merge(numbers(spark, [3], 10), "silver", "t", "k", partitions=8) == 8
+    before = store.partition_locations("silver", "t")
+    files = {p: data_files(f) for p, f in before.items()}
+    assert store.merge(numbers(spark, [5, 1000], 10), "silver", "t", "k") <= 2
+    after = store.partition_locations("silver", "t")
+    changed = {p for p in after if after[p] != before.get(p)}
+    assert 1 <= len(changed) <= 2
+    assert all(data_files(after[p]) == files[p] for p in after if p not in changed)
+    want = {f"k{i}": i * (10 if i in (3, 5, 1000) else 1) for i in [*range(100), 1000]}
+    assert {r.k: r.v for r in store.read("silver", "t").collect()} == want
+    store.merge(numbers(spark, [5, 1000], 10), "silver", "t", "k")
+    reopened = TableStore(spark, store.root, database=store.database)
+    assert {r.k: r.v for r in reopened.read("silver", "t").collect()} == want
+    assert [(r.operation, r.num_rows) for r in reopened.history().collect()] == [("merge", 101)] * 2 + [("merge", 100), ("write", 100)]
+    reopened.register("t_silver", "silver", "t")
+    reopened.register("t_silver", "silver", "t")
+    assert reopened.table("t_silver").count() == 101
+    assert {r.v for r in store.read("silver", "t", keys=numbers(spark, [5, 77_777], 1).select("k")).collect()} == {50}
+
+
+def test_merge_can_remove_rows_and_start_a_table(spark, store):
+    nothing = numbers(spark, [], 1)
+    store.merge(nothing, "silver", "t", "k")
+    assert store.read("silver", "t").count() == 0 and store.read("silver", "t").columns == ["k", "v"]
+    store.merge(numbers(spark, range(5), 1), "silver", "t", "k")
+    assert store.merge(nothing, "silver", "t", "k") == 0
+    store.merge(nothing, "silver", "t", "k", replaced=numbers(spark, range(4), 1).select("k"))
+    assert [r.k for r in store.read("silver", "t").collect()] == ["k4"]
+    with pytest.raises(ValueError, match="partitioned by k"):
+        store.merge(nothing, "silver", "t", "v")
+
+
+def test_compaction_of_a_merged_table_leaves_single_files_alone(spark, store):
+    store.merge(numbers(spark, range(50), 1), "silver", "t", "k", partitions=4)
+    folder = next(iter(store.partition_locations("silver", "t").values()))
+    # A partition in several files, as a hot key leaves it.
+    spark.read.parquet(folder).repartition(3).write.mode("append").parquet(folder)
+    twice = spark.read.parquet(folder).count()
+    before = store.partition_locations("silver", "t")
+    report = store.compact("t_silver", "silver", "t")
+    assert (report["files_before"], report["files_after"]) == (len(before) + 3, len(before))
+    after = store.partition_locations("silver", "t")
+    assert [p for p in after if after[p] != before[p]] == [next(iter(before))]
+    assert store.table("t_silver").where(F.col("k").isNotNull()).count() == 50 + twice // 2
