@@ -2,12 +2,12 @@
 
 ``fetch_files`` spreads the accepted manifest rows over ``parallelism`` tasks
 (a round-robin repartition) and runs a user-supplied ``fetcher(id, filename)``
-for each row inside ``mapInPandas``.  Each file is written under a temporary
-name, checked against the manifest's size and MD5, and only then renamed into
-``<dest>/<id>/<filename>``; a file already present and valid is skipped.  A
-task that Spark retries therefore never leaves a half-written file behind, and
-re-running the job fetches only what is missing.  ``dest`` must be storage
-that every executor mounts at the same path.
+for each row inside ``mapInPandas``.  Each file is written piece by piece next to the tree, in
+``<dest>.incoming``, checked against the manifest's size and MD5 on the way, and only then moved to
+``<dest>/<id>/<filename>``; a file already present and valid is skipped.  A broken
+connection or a task that Spark retries therefore leaves no partial file in the tree, and
+re-running the job fetches only what is missing.  ``dest`` is the address of storage that every
+executor reaches, such as ``s3://...`` or ``hdfs://...``, or a folder mounted everywhere.
 
 ``acquire`` is the whole step: validate the manifest, fetch, list what landed,
 and fetch the missing ids again.
@@ -16,10 +16,9 @@ and fetch the missing ids again.
 from __future__ import annotations
 
 import hashlib
-import os
 import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rnalake.operators import downloads as dl
 from rnalake.operators.sizing import checkpointed
-from rnalake.sources import files, raw
+from rnalake.sources import raw, storage
 
 # The per-row fetch runs in Python workers; shipping it by value means the
 # workers do not need this package installed.
@@ -36,29 +35,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATUS_DDL = "id string, filename string, status string, bytes bigint, error string"
 
-Fetcher = Callable[[str, str], bytes]
+#: Returns a file's content whole or as an iterable of pieces, so that a large file never has to fit in memory.
+Fetcher = Callable[[str, str], bytes | Iterable[bytes]]
+
+
+def _measured(pieces: Iterable[bytes], write: Callable[[bytes], object] = len) -> tuple[int, str]:
+    """Length and MD5 of the pieces, each passed to ``write``."""
+    size, digest = 0, hashlib.md5()
+    for piece in pieces:
+        size += len(piece)
+        digest.update(piece)
+        write(piece)
+    return size, digest.hexdigest()
 
 
 def _fetch_one(fetcher: Fetcher, dest: str, file_id: str, filename: str, md5: str | None,
-               size: int | None):
-    folder = os.path.join(dest, file_id)
-    final = os.path.join(folder, filename)
-    if os.path.exists(final):
-        with open(final, "rb") as fh:
-            data = fh.read()
-        if (size is None or len(data) == size) and (md5 is None or hashlib.md5(data).hexdigest() == md5):
-            return "present", len(data), None
-    data = fetcher(file_id, filename)
-    if size is not None and len(data) != size:
-        return "size_mismatch", len(data), f"expected {size} bytes"
-    if md5 is not None and hashlib.md5(data).hexdigest() != md5:
-        return "md5_mismatch", len(data), "checksum differs"
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".{filename}.{uuid.uuid4().hex}.tmp")
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, final)
-    return "fetched", len(data), None
+               size: int | None) -> tuple[str, int, str | None]:
+    store, top = storage.opened(dest)
+    final = f"{top}/{file_id}/{filename}"
+    present = store.get_file_info(final)
+    if present.is_file and size in (None, present.size):
+        if md5 is None or _measured(storage.chunks(store, final))[1] == md5:
+            return "present", present.size, None
+    content = fetcher(file_id, filename)
+    store.create_dir(f"{top}.incoming", recursive=True)
+    incoming = f"{top}.incoming/{uuid.uuid4().hex}"
+    try:
+        with store.open_output_stream(incoming, compression=None) as out:
+            got, digest = _measured([content] if isinstance(content, bytes) else content, out.write)
+        if size not in (None, got):
+            return "size_mismatch", got, f"expected {size} bytes"
+        if md5 not in (None, digest):
+            return "md5_mismatch", got, "checksum differs"
+        store.create_dir(f"{top}/{file_id}", recursive=True)
+        store.move(incoming, final)
+        return "fetched", got, None
+    finally:
+        if store.get_file_info(incoming).is_file:
+            store.delete_file(incoming)
 
 
 def _fetch_partition(fetcher: Fetcher, dest: str):
