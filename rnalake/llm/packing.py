@@ -26,6 +26,8 @@ from rnalake.llm.texts import small_batches
 CAPACITY = 1024
 #: Tokens below which the rest of a document isn't cut any further.
 SMALL = 32
+#: Bytes that a known chunk takes besides its text and ids.
+CHUNK_BYTES = 150
 #: Bytes of token ids in one batch of results.
 BATCH_BYTES = 4 << 20
 
@@ -47,10 +49,10 @@ class ChunkEncoder:
     For byte-level vocabularies whose ids follow the order of their merges.  Such a
     vocabulary starts a new token at a single space between two other characters, so the
     ids of a text are those of its chunks in a row.  The memory of known chunks is emptied
-    when it is full.
+    when it holds ``limit`` bytes.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 64 << 20):
         import tiktoken
         from tokenizers import Tokenizer
         bytes_of = byte_characters()
@@ -58,7 +60,11 @@ class ChunkEncoder:
         ranks = {bytes(map(bytes_of.__getitem__, t)): i for t, i in tokens.items()}
         self.encode_chunk = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict = {}
+        self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -68,11 +74,12 @@ class ChunkEncoder:
             if odd and not odd.isdisjoint(found):
                 split[i] = found = SINGLE_SPACE.split(texts[i])
             found[0] = (found[0],)  # has no space before it
-        if len(self.known) > self.limit:
-            self.known = {}
+        if self.held > self.limit:
+            self.forget()
         for c in set(chain.from_iterable(split)).difference(self.known):
             ids = self.encode_chunk(c[0] if isinstance(c, tuple) else " " + c)
             self.known[c] = array("I", ids).tobytes()
+            self.held += CHUNK_BYTES + 4 * len(ids) + len(c[0] if isinstance(c, tuple) else c)
         return [b"".join(map(self.known.__getitem__, c)) for c in split]
 
 
@@ -154,24 +161,28 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
             types = [id_type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-        for batch in chain.from_iterable(map(small_batches, batches)):
-            id_type = batch.schema.field("doc_id").type
-            encoded = encoder(tokenizer_file).encode([t or "" for t in batch["text"].to_pylist()])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                ids += end
-                start, total = 0, len(ids) // 4
-                for length in cut(total, capacity):
-                    piece = (doc_id, start, length, ids[4 * start:4 * (start + length)], total)
-                    for row in packer.add(piece):
-                        rows.append(row)
-                        held += 4 * row[2]
-                    start += length
-                if held > BATCH_BYTES:
-                    yield batch_of(rows)
-                    rows, held = [], 0
-        rows.extend(packer.finish())
-        if rows:
-            yield batch_of(rows)
+        try:
+            for batch in chain.from_iterable(map(small_batches, batches)):
+                id_type = batch.schema.field("doc_id").type
+                encoded = encoder(tokenizer_file).encode([t or "" for t in batch["text"].to_pylist()])
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                    ids += end
+                    start, total = 0, len(ids) // 4
+                    for length in cut(total, capacity):
+                        piece = (doc_id, start, length, ids[4 * start:4 * (start + length)], total)
+                        for row in packer.add(piece):
+                            rows.append(row)
+                            held += 4 * row[2]
+                        start += length
+                    if held > BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+            rows.extend(packer.finish())
+            if rows:
+                yield batch_of(rows)
+        finally:
+            # Spark keeps the worker for other tasks, which need the memory.
+            encoder(tokenizer_file).forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -13,6 +13,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rnalake.llm import language, packing, quality, token_counts, toxicity, vector_search, warc
@@ -90,6 +91,18 @@ def byte_vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def test_workers_remember_nothing_after_packing(spark, byte_vocabulary):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+
+    def remembered(batches):
+        for batch in batches:
+            encoder = packing.encoder(byte_vocabulary)
+            yield pa.RecordBatch.from_pydict({"n": [len(encoder.known) + encoder.held] * batch.num_rows})
+
+    assert packing.pack_documents(docs, byte_vocabulary).mapInArrow(remembered, "n long").count() >= len(TEXTS)
+    assert {r.n for r in docs.mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_packing_round_trip(spark, byte_vocabulary):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(byte_vocabulary)
