@@ -3,7 +3,8 @@
 Two sets can only be similar enough if their sizes are close and they share one of their
 first few n-grams in an order common to all sets.  That order puts frequent n-grams
 last, so that a passage found in countless documents doesn't bring them all together.
-A tile therefore holds the sets of neighbouring sizes with such an n-gram in common.
+A tile therefore holds the sets of one size band with such an n-gram in common, and is compared
+with itself and with the tile of the next band; bands are so wide that no link reaches further.
 Within a tile, parity bitmaps of the hashed sets bound the overlap from above; the pairs
 that remain are decided by intersecting the sorted n-gram arrays.
 
@@ -14,12 +15,13 @@ a large heap of near copies doesn't need all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rnalake.llm.texts import MIX, per_batch, scrambled, word_hashes
@@ -28,7 +30,7 @@ from rnalake.operators.sizing import bounded_broadcast, checkpointed
 
 #: Frequent n-grams that the common order knows, at most, and how many of them a task counts at a time.
 FREQUENT = 1 << 18
-COUNTED = 1 << 21
+COUNTED = 1 << 20
 #: Occurrences within that many n-grams that make one frequent.
 OFTEN = 4
 
@@ -152,6 +154,12 @@ def tiles(sets: DataFrame) -> DataFrame:
     return checkpointed(each.join(shared, "gram"))
 
 
+def size_band(n: str, percent: int) -> Column:
+    """The number of a size's band; sets of sizes more than one band apart can't be similar enough."""
+    width = math.log(100 / percent) + 1e-9
+    return F.floor(F.log(F.col(n).cast("double")) / width)
+
+
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose sets are similar enough."""
     def bounded(batch: pa.RecordBatch) -> dict:
@@ -218,15 +226,18 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     member = checkpointed(member)
     open_tiles = member.groupBy("gram").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("gram")
     marks = sets.select(F.col("doc_id").alias("id"), "n", *(F.col("marks")[k].alias(f"m{k}_") for k in range(MARKS // 64)))
-    member = member.join(open_tiles, "gram").join(marks, "id")
+    member = member.join(open_tiles, "gram").join(marks, "id").withColumn("band", size_band("n", percent))
     a, b = (member.select("gram", F.col("id").alias(s), *(F.col(c).alias(c + s) for c in member.columns if c not in ("gram", "id"))) for s in "ab")
     both = F.col("na") + F.col("nb")
     # At the first n-gram that two sets share, only what follows it in both can be shared as well.
     follows = 1 + F.least(F.col("na") - F.col("ata"), F.col("nb") - F.col("atb"))
     differing = sum(F.bit_count(F.col(f"m{k}_a").bitwiseXOR(F.col(f"m{k}_b"))) for k in range(MARKS // 64))
     enough = (follows * (100 + percent) >= both * percent) & ((both - differing) * (100 + percent) >= both * 2 * percent)
-    rest = a.join(b, "gram").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & enough)
-    rest = rest.select("a", "b").distinct()
+    a = a.withColumn("band", F.col("banda"))
+    b = b.withColumn("band", F.explode(F.array("bandb", F.col("bandb") - 1)))
+    once = (F.col("banda") < F.col("bandb")) | (F.col("a") < F.col("b"))
+    rest = a.join(b, ["gram", "band"]).where(once & (F.col("ca") != F.col("cb")) & enough)
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = rest.join(star, ["a", "b"], "left_anti")
     group = grouped(first.union(links(rest, sets, rows, words, percent)))
 

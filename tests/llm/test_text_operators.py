@@ -117,6 +117,18 @@ def test_join_equals_brute_force(spark, words, percent):
     assert got == brute_groups(texts, words, percent)
 
 
+def test_join_of_long_texts_with_a_common_passage(spark):
+    """Chains of copies, each shorter than the last, link texts several size bands apart."""
+    rng = random.Random(8)
+    passage, texts = prose(rng, 150), []
+    for _ in range(6):
+        base = passage + prose(rng, rng.randrange(300, 2_000))
+        texts += [" ".join(base[:int(len(base) * part)]) for part in (1, 0.9, 0.81, 0.73, 0.5)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.join_similar(documents(spark, texts)).collect()}
+    assert got == brute_groups(texts, 5, 80)
+    assert len({c for _, c in got.values()}) == 12
+
+
 def test_join_handles_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (3, "a b"), (2, "A B")], "doc_id long, text string")
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.join_similar(docs).collect()}
