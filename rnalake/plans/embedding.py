@@ -17,6 +17,7 @@ from rnalake.operators import annotations as ann
 from rnalake.operators import layout
 from rnalake.operators import neighbours as nb
 from rnalake.operators import profiles as prof
+from rnalake.operators import spectral
 from rnalake.operators.sizing import checkpointed
 from rnalake.plans.cohort import Cohort
 from rnalake.plans.jobs import run_bronze, run_gold, run_silver, scratch_store
@@ -89,6 +90,12 @@ def knn_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return nb.connected_components(inputs.features.select("id"), inputs.knn)
 
 
+def spectral_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embeddable sample's place by the smoothest patterns over the neighbour graph, the start of the map."""
+    inputs = _inputs(spark, source_dir)
+    return spectral.spectral_layout(inputs.features.select("id"), layout.fuzzy_graph(inputs.knn))
+
+
 def embed_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two-dimensional coordinates of every embeddable sample, stored with their parameters."""
     inputs = _inputs(spark, source_dir)
@@ -150,9 +157,12 @@ def predict_project(spark: SparkSession, source_dir: str) -> DataFrame:
 def cluster_browser(spark: SparkSession, source_dir: str, label: str = "project_id",
                     n_neighbors: int = N_NEIGHBORS, min_dist: float = MIN_DIST,
                     n_components: int = N_COMPONENTS, seed: int = SEED,
-                    n_epochs: int = N_EPOCHS) -> DataFrame:
+                    n_epochs: int = N_EPOCHS, approximate: bool = False) -> DataFrame:
     """The labelled map behind the interactive scatter plot.
 
+    The exact neighbour search compares all samples with each other; ``approximate`` chooses the
+    one for large cohorts, whose work grows with the number of samples.
+
     Validates the label and dimension first, loads and stores bronze, silver
     and gold, embeds the valid gold profiles, stores the coordinates with the
     fit's parameters as the note, and returns one point per (id, label value).
@@ -164,7 +174,8 @@ def cluster_browser(spark: SparkSession, source_dir: str, label: str = "project_
     gold = run_gold(store)
     features = checkpointed(nb.feature_matrix(store.read("silver", "expression"),
                                               store.read("silver", "clinical-meta")))
-    knn = checkpointed(nb.knn_graph(features, n_neighbors))
+    search = nb.approx_knn_graph if approximate else nb.knn_graph
+    knn = checkpointed(search(features, n_neighbors))
     coords = layout.embed(features.select("id"), layout.fuzzy_graph(knn), n_components=n_components,
                           min_dist=min_dist, seed=seed, n_epochs=n_epochs)
     note = layout.coords_note(n_neighbors, min_dist, n_components, seed, n_epochs)
