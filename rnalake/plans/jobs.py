@@ -39,6 +39,9 @@ SILVER_TABLES = {"expression": "expression_silver", "clinical-meta": "clinical_m
 #: Gold tables by storage name, with their catalog names.
 GOLD_TABLES = {"expressions-clinical": "expressions_clinical_gold"}
 
+#: The columns of a packed profile besides its id.
+PROFILE_ARRAYS = ("norm_counts_arr", "gene_id", "counts_arr")
+
 COMPACTION_DDL = ("table_name string, files_before bigint, files_after bigint, "
                   "rows_before bigint, rows_after bigint")
 
@@ -212,8 +215,12 @@ def table_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and columns of every intermediate relation of the load."""
+    """Rows and columns of every intermediate relation of the load.
+
+    There is a profile per distinct file id, so none is packed to be counted.
+    """
     c = Cohort(spark, source_dir)
+    profiles = c.counts.select("id").distinct().select("id", *[F.lit(None).alias(n) for n in PROFILE_ARRAYS])
     return explore.table_summary({
         "manifest": c.manifest,
         "expression": c.counts,
@@ -223,8 +230,8 @@ def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         "file_cases": c.file_cases,
         "distinct_clinical": c.distinct_clinical,
         "clinical_meta": c.clinical_meta,
-        "profiles": c.profiles,
-        "gold": c.gold,
+        "profiles": profiles,
+        "gold": ann.annotate_profiles(profiles, c.clinical_meta),
     })
 
 
