@@ -26,12 +26,13 @@ DISCOUNTED, LEAST = 5, 2
 #: Terms that are sent to every task; the others are looked up through a shuffle.
 FREQUENT = 1_000_000
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Characters that count as another one: A to Z in lower case, and every white space between words as a blank.
+GIVEN, TAKEN = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", "abcdefghijklmnopqrstuvwxyz     "
 
 
 def tokens(text: Column) -> Column:
     """Hashes of the words of a text, A to Z in lower case, and of one end; a null text has only the end."""
-    words = F.filter(F.split(F.translate(text, UPPER, LOWER), "[ \t-\r]+"), lambda w: w != "")
+    words = F.filter(F.split(F.translate(text, GIVEN, TAKEN), " "), lambda w: w != "")
     return F.transform(F.concat(F.coalesce(words, F.array().cast("array<string>")), F.array(F.lit(""))), lambda w: F.xxhash64(w))
 
 
@@ -73,8 +74,11 @@ def fit(docs: DataFrame) -> tuple[DataFrame, dict]:
     least stays for other words, so that none is impossible.
     """
     pairs = docs.select(tokens(F.col("text")).alias("t")).select(F.inline(with_previous("t")))
-    words = checkpointed(pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("n")))
-    pairs = checkpointed(pairs.groupBy("first", "second").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST))
+    # One pass counts both; a row without a first word counts a word wherever it stands.
+    counts = pairs.groupingSets([["first", "second"], ["second"]], "first", "second").agg(F.count("*").alias("n"))
+    counts = checkpointed(counts.where(F.col("first").isNull() | (F.col("n") >= LEAST)))
+    words = counts.where("first IS NULL").select(F.col("second").alias("word"), "n")
+    pairs = counts.where("first IS NOT NULL")
 
     size = words.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     seen = counts_of_counts(words)
