@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rnalake.functions import file_name, parent_name
 from rnalake.operators import annotations as ann
-from rnalake.operators import layout
+from rnalake.operators import clusters, layout
 from rnalake.operators import neighbours as nb
 from rnalake.operators import profiles as prof
 from rnalake.operators import spectral
@@ -154,6 +154,17 @@ def predict_project(spark: SparkSession, source_dir: str) -> DataFrame:
     return layout.predict_label(features, _gold_labels(c))
 
 
+def cluster_samples(spark: SparkSession, source_dir: str, k: int | None = None, seed: int = SEED) -> DataFrame:
+    """Embeddable samples grouped by expression alone, as many groups as they have projects, stored with their parameters."""
+    inputs = _inputs(spark, source_dir, with_knn=False)
+    if k is None:
+        labels = _gold_labels(inputs.cohort).join(inputs.features.select("id"), "id", "left_semi")
+        k = labels.select(F.count_distinct("project_id")).first()[0]
+    store = scratch_store(spark, "clusters")
+    store.write(clusters.cluster_samples(inputs.features, k, seed), "gold", "sample-clusters", note=f"k={k}, seed={seed}")
+    return store.read("gold", "sample-clusters")
+
+
 def cluster_browser(spark: SparkSession, source_dir: str, label: str = "project_id",
                     n_neighbors: int = N_NEIGHBORS, min_dist: float = MIN_DIST,
                     n_components: int = N_COMPONENTS, seed: int = SEED,
