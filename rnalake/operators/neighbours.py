@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rnalake.operators.profiles import HOT_ID_ROWS, pack_profiles, with_validity
-from rnalake.operators.sizing import bounded_broadcast, checkpointed
+from rnalake.operators.sizing import bounded_broadcast, checkpointed, leaves_only_result
 
 # The distance kernels run in Python workers; shipping them by value means the
 # workers need NumPy and pandas but not this package.
@@ -339,6 +339,7 @@ def _true_distances(pairs: DataFrame, features: DataFrame) -> DataFrame:
                                          F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), "dist"))))
 
 
+@leaves_only_result
 def approx_knn_graph(features: DataFrame, n_neighbors: int = 15, bucket_rows: int = BUCKET_ROWS,
                      seed: int = 7) -> DataFrame:
     """Approximate neighbour lists for cohorts too large for the all-pairs search.
@@ -371,13 +372,14 @@ def approx_knn_graph(features: DataFrame, n_neighbors: int = 15, bucket_rows: in
 
 # --------------------------------------------------------------------------- components
 
+@leaves_only_result
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, size``: the smallest id of each node's connected component.
 
     Min-label propagation with pointer jumping: each round takes the smallest
     label among a node and its neighbours, then replaces every label by its
     own label, which halves path lengths.  Rounds repeat until no label
-    changes; each round's labels are checkpointed to the shared folder.
+    changes; each round's labels are stored in the shared folder until the result is.
     """
     undirected = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                   .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))

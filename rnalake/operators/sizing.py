@@ -5,11 +5,18 @@ bound; beyond the bound the join stays a shuffle join, where adaptive execution
 can still split skewed partitions.  Measuring happens on a copy written to the
 session's shared folder, so the small side is computed once and
 survives the loss of an executor.
+
+Copies stay until the ``intermediates`` scope around them ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnalake.session import fresh_dir
@@ -18,15 +25,68 @@ from rnalake.session import fresh_dir
 DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 64 << 20
 
+#: Spark's setting that removes an execution's shuffle files when it ends, not when the driver's memory is next cleaned.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: What each open scope owns, the innermost scope last: sessions and folders.
+_scopes: ContextVar[tuple[list[tuple[SparkSession, str]], ...]] = ContextVar("scopes", default=())
+
+
+@contextmanager
+def intermediates() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A scope that deletes the tables :func:`checkpointed` stored within it when it ends.
+
+    Yields a function that stores a frame for longer: its table belongs to the scope around
+    this one, or stays if there is none.  A frame that reads tables of the scope can't be
+    used after it, so a job stores its result with that function or in a table store.
+    """
+    outer, own = _scopes.get(), []
+
+    def kept(df: DataFrame) -> DataFrame:
+        inside = _scopes.set(outer)
+        try:
+            return checkpointed(df)
+        finally:
+            _scopes.reset(inside)
+
+    entered = _scopes.set((*outer, own))
+    try:
+        yield kept
+    finally:
+        _scopes.reset(entered)
+        for spark, folder in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``job`` with its result stored and the other tables that it stored deleted."""
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        with intermediates() as kept:
+            return kept(job(*args, **kwargs))
+    return run
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in a new folder under the shared folder and cut its lineage.
 
     Stored as a written table rather than an RDD checkpoint: the returned plan
     is a plain file scan, so long-running sessions and iterative jobs do not
-    accumulate references to earlier plans.
+    accumulate references to earlier plans.  Once the rows are stored, nothing needs the
+    shuffle files behind them, so they go at once.
     """
-    return written(df, fresh_dir(df.sparkSession, "cut"))
+    folder = fresh_dir(df.sparkSession, "cut")
+    if _scopes.get():
+        _scopes.get()[-1].append((df.sparkSession, folder))
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.parquet(folder)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -40,14 +100,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
         df = checkpointed(df)
     size = df.limit(max_rows + 1).agg(F.count("*").alias("n"), F.sum(F.length(F.to_json(F.struct("*")))).alias("b")).first()
     return F.broadcast(df) if size.n <= max_rows and (size.b or 0) <= BROADCAST_BYTES else df
-
-
-def written(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder`` (a new path) and read it back.
-
-    A lineage cut for iterative jobs: the returned frame's plan is a plain
-    file scan of stored rows, which survives the loss of executors and keeps
-    no reference to the plan that produced it.
-    """
-    df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)

@@ -18,7 +18,7 @@ from rnalake.operators import clusters, layout
 from rnalake.operators import neighbours as nb
 from rnalake.operators import profiles as prof
 from rnalake.operators import spectral
-from rnalake.operators.sizing import checkpointed
+from rnalake.operators.sizing import checkpointed, leaves_only_result
 from rnalake.plans.cohort import Cohort
 from rnalake.plans.jobs import run_bronze, run_gold, run_silver, scratch_store
 
@@ -55,8 +55,8 @@ def _gold_labels(cohort: Cohort) -> DataFrame:
 def _embedding(inputs: MapInputs, seed: int = SEED, n_epochs: int = N_EPOCHS,
                n_components: int = N_COMPONENTS, min_dist: float = MIN_DIST) -> DataFrame:
     graph = layout.fuzzy_graph(inputs.knn)
-    return checkpointed(layout.embed(inputs.features.select("id"), graph, n_components=n_components,
-                                     min_dist=min_dist, seed=seed, n_epochs=n_epochs))
+    return layout.embed(inputs.features.select("id"), graph, n_components=n_components,
+                        min_dist=min_dist, seed=seed, n_epochs=n_epochs)
 
 
 def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,6 +165,7 @@ def cluster_samples(spark: SparkSession, source_dir: str, k: int | None = None,
     return store.read("gold", "sample-clusters")
 
 
+@leaves_only_result
 def cluster_browser(spark: SparkSession, source_dir: str, label: str = "project_id",
                     n_neighbors: int = N_NEIGHBORS, min_dist: float = MIN_DIST,
                     n_components: int = N_COMPONENTS, seed: int = SEED,

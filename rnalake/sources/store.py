@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rnalake.operators.sizing import checkpointed
+from rnalake.operators.sizing import checkpointed, intermediates
 
 HISTORY_DDL = ("table_name string, version int, ts timestamp, seq bigint, operation string, "
                "note string, num_rows bigint, location string, columns string, key string, partitions int, "
@@ -168,6 +168,7 @@ class TableStore:
         self._record(self.table_key(layer, name), operation, note, n, loc)
         return n
 
+    @intermediates()
     def merge(self, rows: DataFrame, layer: str, name: str, key: str, replaced: DataFrame | None = None,
               note: str | None = None, partitions: int = DEFAULT_PARTITIONS) -> int:
         """Replace part of a table; returns the number of partitions written.
