@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rnalake.llm.texts import MIX, per_batch, scrambled, word_hashes
 from rnalake.operators.neighbours import connected_components
-from rnalake.operators.sizing import bounded_broadcast, checkpointed
+from rnalake.operators.sizing import bounded_broadcast, checkpointed, intermediates, leaves_only_result
 
 #: Frequent n-grams that the common order knows, at most, and how many of them a task counts at a time.
 FREQUENT = 1 << 18
@@ -151,7 +151,7 @@ def tiles(sets: DataFrame) -> DataFrame:
 
     each = sets.select("doc_id", "first").mapInArrow(per_batch(explode), "gram long, id long, at int")
     shared = each.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return checkpointed(each.join(shared, "gram"))
+    return each.join(shared, "gram")
 
 
 def size_band(n: str, percent: int) -> Column:
@@ -160,6 +160,7 @@ def size_band(n: str, percent: int) -> Column:
     return F.floor(F.log(F.col(n).cast("double")) / width)
 
 
+@leaves_only_result
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose sets are similar enough."""
     def bounded(batch: pa.RecordBatch) -> dict:
@@ -191,9 +192,9 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percen
         mask = pa.array(kept, pa.bool_())
         return {"a": batch["a"].filter(mask), "b": batch["b"].filter(mask)}
 
-    return checkpointed(possible.join(arrays.select(F.col("id").alias("a"), F.col("grams").alias("ga")), "a")
-                        .join(arrays.select(F.col("id").alias("b"), F.col("grams").alias("gb")), "b").select("a", "b", "ga", "gb")
-                        .mapInArrow(per_batch(similar), "a long, b long"))
+    return (possible.join(arrays.select(F.col("id").alias("a"), F.col("grams").alias("ga")), "a")
+            .join(arrays.select(F.col("id").alias("b"), F.col("grams").alias("gb")), "b").select("a", "b", "ga", "gb")
+            .mapInArrow(per_batch(similar), "a long, b long"))
 
 
 def grouped(found: DataFrame) -> DataFrame:
@@ -202,26 +203,9 @@ def grouped(found: DataFrame) -> DataFrame:
     return connected_components(ids, found.select(F.col("a").alias("src"), F.col("b").alias("dst"))).select("id", "component")
 
 
-def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable over links.
-
-    ``docs`` needs an integer doc_id, which tells documents apart, and text.  Two documents
-    are linked when the intersection of their sets of ``words``-word n-grams makes up
-    ``percent`` or more of the union.  A document without words has an empty set and is
-    linked with nothing.  Rows with a null doc_id are returned with a null component_id.
-    """
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    every = checkpointed(described(docs, words, percent, *frequent_ngrams(docs, words)))
-    same = every.where("doc_id IS NOT NULL AND n > 0").groupBy("n", "digest").agg(F.min("doc_id").alias("id"))
-    same = checkpointed(same)
-    sets = every.join(same.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    tiled = tiles(sets)
-
-    star = tiled.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
-    star = star.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    first = links(star, sets, rows, words, percent)
-
-    group = grouped(first)
+@leaves_only_result
+def unsettled(tiled: DataFrame, group: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of a tile that may be similar enough and still belong to different groups."""
     member = tiled.select("gram", "id", "at").join(group, "id", "left").select("gram", "id", "at", F.coalesce("component", "id").alias("c"))
     member = checkpointed(member)
     open_tiles = member.groupBy("gram").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("gram")
@@ -237,8 +221,30 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     b = b.withColumn("band", F.explode(F.array("bandb", F.col("bandb") - 1)))
     once = (F.col("banda") < F.col("bandb")) | (F.col("a") < F.col("b"))
     rest = a.join(b, ["gram", "band"]).where(once & (F.col("ca") != F.col("cb")) & enough)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = rest.join(star, ["a", "b"], "left_anti")
+    return rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+@leaves_only_result
+def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable over links.
+
+    ``docs`` needs an integer doc_id, which tells documents apart, and text.  Two documents
+    are linked when the intersection of their sets of ``words``-word n-grams makes up
+    ``percent`` or more of the union.  A document without words has an empty set and is
+    linked with nothing.  Rows with a null doc_id are returned with a null component_id.
+    """
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    with intermediates() as kept:
+        whole = checkpointed(described(docs, words, percent, *frequent_ngrams(docs, words)))
+        every = kept(whole.drop("first"))
+        same = kept(every.where("doc_id IS NOT NULL AND n > 0").groupBy("n", "digest").agg(F.min("doc_id").alias("id")))
+        tiled = kept(tiles(whole.join(same.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")))
+    sets = every.join(same.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+
+    star = tiled.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
+    star = checkpointed(star.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    first = links(star, sets, rows, words, percent)
+    rest = unsettled(tiled, grouped(first), sets, percent).join(star, ["a", "b"], "left_anti")
     group = grouped(first.union(links(rest, sets, rows, words, percent)))
 
     members = every.select("doc_id", "n", "digest").join(same, ["n", "digest"], "left")
