@@ -26,6 +26,8 @@ from rnalake.session import fresh_dir
 #: Bytes after which a task begins another archive.
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
+#: Tasks that read archives, at most; with fewer archives, each has its own.
+READERS = 10_000
 VERSION = b"WARC/1.1"
 PAGE_ID = "urn:page:"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -159,7 +161,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True, batch_bytes: i
 
     from pyspark.sql.types import _parse_datatype_string
     spark_schema = _parse_datatype_string(RECORD)
-    return archives.select("path").repartition(F.col("path")).mapInArrow(read, spark_schema)
+    return archives.select("path").repartition(max(1, min(archives.count(), READERS))).mapInArrow(read, spark_schema)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rnalake.llm import language, packing, quality, token_counts, toxicity, vector_search, warc
 
@@ -180,6 +181,14 @@ def test_reader_marks_damaged_records(spark, tmp_path):
     assert rows[0].payload == b"page 0" and rows[0].target_uri == "http://x"
 
 
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    for i in range(6):
+        (tmp_path / f"{i}.warc.gz").write_bytes(gzip.compress(warc.record(i, "http://x", b"page", None)))
+    archives = spark.createDataFrame([(f"file://{tmp_path}/{i}.warc.gz",) for i in range(6)], "path string")
+    tasks = warc.read_archives(archives).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 6 and len(tasks) > 1
+
+
 # ------------------------------------------------------------------ neighbours
 
 def test_neighbour_recall_and_exact_distances(spark):
