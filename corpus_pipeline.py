@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rnalake.llm import decontamination, line_templates, ngram_join, packing, quality
 from rnalake.llm.queries import table, tokenizer_file
-from rnalake.operators.sizing import bounded_broadcast, checkpointed
+from rnalake.operators.sizing import bounded_broadcast, checkpointed, intermediates
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -85,5 +85,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, applied to the documents in ``sf_dir``."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+        with intermediates() as kept:
+            docs = kept(stage(spark, docs, sf_dir))
     return docs
