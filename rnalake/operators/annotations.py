@@ -7,10 +7,11 @@ their measured size is small and keeps shuffle joins otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rnalake import schemas
+from rnalake.functions.parsing import parse_int
 from rnalake.operators.sizing import bounded_broadcast
 
 
@@ -34,6 +35,32 @@ def distinct_clinical(clinical: DataFrame, columns=schemas.CLINICAL_COLUMNS) ->
     return clinical.select(*columns).distinct()
 
 
+def case_records(clinical: DataFrame) -> DataFrame:
+    """One analysis-ready record per case of the clinical export.
+
+    Values lose the spaces around them, and the export's marks for a missing value become
+    NULL, as does text that is no 32-bit integer in a column of numbers.  A column holds the one value that
+    the case's rows agree on, or NULL if they disagree; ``conflicts`` names the columns
+    where they do.  ``treatments`` lists the distinct pairs of treatment type and therapy.
+    A NULL case id is one case.
+    """
+    def value(name: str) -> Column:
+        text = F.trim(F.col(name))
+        known = F.when(~(F.lower(text).isin("", "'--", "not reported")), text)
+        return parse_int(known) if name in schemas.CLINICAL_NUMBERS else known
+
+    treatment = F.struct(*[value(c).alias(c) for c in schemas.TREATMENT_COLUMNS])
+    given = F.coalesce(*[value(c) for c in schemas.TREATMENT_COLUMNS]).isNotNull()
+    names = [c for c in schemas.CLINICAL_EXPORT_COLUMNS if c not in ("case_id0", "case_id40", *schemas.TREATMENT_COLUMNS)]
+    rows = clinical.select("case_id0", *[value(c).alias(c) for c in names], F.when(given, treatment).alias("treatment"))
+    cases = rows.groupBy("case_id0").agg(
+        *[F.min(c).alias(f"{c}_min") for c in names], *[F.max(c).alias(f"{c}_max") for c in names],
+        F.sort_array(F.collect_set("treatment")).alias("treatments"))
+    differs = {c: F.col(f"{c}_min") != F.col(f"{c}_max") for c in names}
+    return cases.select("case_id0", *[F.when(~differs[c], F.col(f"{c}_min")).alias(c) for c in names], "treatments",
+                        F.array_compact(F.array(*[F.when(differs[c], F.lit(c)) for c in names])).alias("conflicts"))
+
+
 def clinical_conflicts(distinct_rows: DataFrame, key: str = "case_id0",
                        columns=schemas.CLINICAL_COLUMNS) -> DataFrame:
     """Cases with two or more distinct clinical rows, and the columns that differ.

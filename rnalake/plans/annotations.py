@@ -152,6 +152,11 @@ def distinct_clinical(spark: SparkSession, source_dir: str) -> DataFrame:
     return Cohort(spark, source_dir).distinct_clinical
 
 
+def case_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One analysis-ready record per case, with the columns named in which its rows disagree."""
+    return ann.case_records(Cohort(spark, source_dir).clinical)
+
+
 def clinical_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cases whose clinical rows still disagree after projection."""
     return ann.clinical_conflicts(Cohort(spark, source_dir).distinct_clinical)

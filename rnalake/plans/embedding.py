@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rnalake.functions import file_name, parent_name
 from rnalake.operators import annotations as ann
-from rnalake.operators import clusters, layout
+from rnalake.operators import clusters, components, layout
 from rnalake.operators import neighbours as nb
 from rnalake.operators import profiles as prof
 from rnalake.operators import spectral
@@ -165,6 +165,17 @@ def cluster_samples(spark: SparkSession, source_dir: str, k: int | None = None,
     return store.read("gold", "sample-clusters")
 
 
+def principal_components(spark: SparkSession, source_dir: str, n_components: int = 10) -> DataFrame:
+    """Each sample's place along the main directions of expression; the genes behind them are stored beside it."""
+    inputs = _inputs(spark, source_dir, with_knn=False)
+    scores, weights = components.principal_components(inputs.features, n_components, SEED)
+    names = inputs.profiles.select("gene_id").limit(1).select(F.posexplode("gene_id").alias("position", "gene_id"))
+    store = scratch_store(spark, "components")
+    store.write(names.join(weights, "position"), "gold", "component-genes", note=f"n_components={n_components}")
+    store.write(scores, "gold", "component-scores", note=f"n_components={n_components}")
+    return store.read("gold", "component-scores")
+
+
 @leaves_only_result
 def cluster_browser(spark: SparkSession, source_dir: str, label: str = "project_id",
                     n_neighbors: int = N_NEIGHBORS, min_dist: float = MIN_DIST,

@@ -35,6 +35,10 @@ CLINICAL_EXPORT_COLUMNS = [
     "entity_id", "entity_type", "treatment_or_therapy", "case_id40", "treatment_type",
 ]
 
+#: The export's columns that hold whole numbers, and those that describe a treatment.
+CLINICAL_NUMBERS = ["age_at_index", "days_to_birth", "year_of_birth", "days_to_death", "age_at_diagnosis"]
+TREATMENT_COLUMNS = ["treatment_type", "treatment_or_therapy"]
+
 #: The 36 demographic, staging and diagnosis columns kept for analysis, in order.
 CLINICAL_COLUMNS = [
     "case_id0", "project_id",
