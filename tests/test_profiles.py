@@ -47,6 +47,18 @@ def test_hot_id_path_gives_same_profiles(counts):
     assert normal == split
 
 
+def test_large_ids_are_standardized_before_they_are_gathered(counts):
+    gathered = prof._pack_split(counts)._jdf.queryExecution().optimizedPlan().toString()
+    assert gathered.index("flatten") < gathered.index("collect_list(struct(gene_id") < gathered.index("Join")
+
+
+def test_packing_tasks_follow_the_number_of_rows(counts, monkeypatch):
+    monkeypatch.setattr(prof, "TASK_ROWS", 2)
+    packed = prof.pack_profiles(counts)
+    assert "REPARTITION_BY_NUM" in packed._jdf.queryExecution().executedPlan().toString()
+    assert packed.count() == 5
+
+
 def test_standardized_laws(spark):
     rng = random.Random(3)
     rows = []
