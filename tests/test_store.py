@@ -6,9 +6,11 @@ import os
 import uuid
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rnalake.operators import sizing
 from rnalake.session import fresh_dir
 from rnalake.sources.store import TableStore
 
@@ -107,3 +109,14 @@ def test_compaction_of_a_merged_table_leaves_single_files_alone(spark, store):
     after = store.partition_locations("silver", "t")
     assert [p for p in after if after[p] != before[p]] == [next(iter(before))]
     assert store.table("t_silver").where(F.col("k").isNotNull()).count() == 50 + twice // 2
+
+
+def test_rows_with_long_arrays_are_stored_in_small_groups(spark, store, monkeypatch):
+    monkeypatch.setattr(sizing, "WIDE_GROUP_BYTES", 1 << 20)
+    values = F.transform(F.sequence(F.lit(1), F.lit(1_000)), lambda i: F.sqrt(i + F.col("id") * 1_000))
+    rows = spark.range(0, 1_000, 1, 1).select("id", values.alias("z"))
+    store.write(rows, "silver", "wide")
+    for stored in (store.read("silver", "wide"), sizing.checkpointed(rows)):
+        files = [pq.ParquetFile(urlparse(f).path).metadata for f in stored.inputFiles()]
+        assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 300
+        assert stored.count() == 1_000
