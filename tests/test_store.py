@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rnalake.operators import sizing
 from rnalake.session import fresh_dir
-from rnalake.sources.store import TableStore
+from rnalake.sources.store import ARRAY_BATCHES, TableStore
 
 
 @pytest.fixture()
@@ -120,3 +121,20 @@ def test_rows_with_long_arrays_are_stored_in_small_groups(spark, store, monkeypa
         files = [pq.ParquetFile(urlparse(f).path).metadata for f in stored.inputFiles()]
         assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 300
         assert stored.count() == 1_000
+
+
+def test_stored_arrays_are_read_row_by_row_while_tables_are_written(spark, store, monkeypatch):
+    read = []
+    save = DataFrameWriter.save
+
+    def noted(writer, *args, **kwargs):
+        read.append(spark.conf.get(ARRAY_BATCHES))
+        save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    rows = spark.range(20).select(F.col("id").cast("string").alias("k"), F.array("id", "id").alias("z"))
+    store.write(rows.repartition(3), "silver", "wide")
+    store.compact("wide_silver", "silver", "wide")
+    store.merge(rows.limit(2), "silver", "wide", "k", partitions=2)
+    assert read == ["false"] * 3 and spark.conf.get(ARRAY_BATCHES) == "true"
+    assert sorted(int(r.k) for r in store.read("silver", "wide").collect()) == list(range(20))
