@@ -94,6 +94,29 @@ def test_invalid_and_summary(counts):
     assert probes["A"] == (0, None)
 
 
+def test_ragged_files_are_named_without_packing_them(counts, monkeypatch):
+    packed = []
+
+    def pack(rows, *args, **kwargs):
+        packed.extend(r.id for r in rows.select("id").distinct().collect())
+        return pack_profiles(rows, *args, **kwargs)
+
+    pack_profiles = prof.pack_profiles
+    expected = sorted(prof.invalid_profiles(pack_profiles(counts)).collect())
+    monkeypatch.setattr(prof, "pack_profiles", pack)
+    assert sorted(prof.invalid_files(counts).collect()) == expected
+    assert set(packed) == set("ABCE")
+
+
+def test_files_without_an_id_are_checked_too(spark):
+    rows = [(g, n, i) for i in ("a", "b", None) for n, g in enumerate(("g1", "g2"))] + [("g1", 1, "c"), ("g1", 2, "c")]
+    counts = spark.createDataFrame(rows, "gene_id string, counts int, id string")
+    assert [tuple(r) for r in prof.invalid_files(counts).collect()] == [("c", "gene_list", 2)]
+    odd = counts.withColumn("id", F.when(F.col("id") != "c", F.col("id")))
+    key = lambda r: repr(r)
+    assert sorted(prof.invalid_files(odd).collect(), key=key) == sorted(prof.invalid_profiles(prof.pack_profiles(odd)).collect(), key=key)
+
+
 def test_count_quantiles_golden(counts):
     got = {r.id: (r.p50, r.p90) for r in prof.count_quantiles(counts).collect()}
     assert got == {"A": (10, 20), "B": (4, 6), "C": (5, 5), "D": (7, 7), "E": (1, 3)}
