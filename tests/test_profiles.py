@@ -52,6 +52,15 @@ def test_large_ids_are_standardized_before_they_are_gathered(counts):
     assert gathered.index("flatten") < gathered.index("collect_list(struct(gene_id") < gathered.index("Join")
 
 
+def test_names_of_repeated_genes_are_not_copied(spark):
+    rows = [(f"g{g:02d}", n, "runs") for g in range(12) for n in range(g * g)]
+    counts = spark.createDataFrame(rows[::-1], "gene_id string, counts int, id string")
+    packed = prof._pack_split(counts)
+    assert "array_repeat(lambda" not in packed._jdf.queryExecution().optimizedPlan().toString()
+    profile = packed.first()
+    assert list(zip(profile.gene_id, profile.counts_arr)) == [r[:2] for r in rows]
+
+
 def test_packing_tasks_follow_the_number_of_rows(counts, monkeypatch):
     monkeypatch.setattr(prof, "TASK_ROWS", 2)
     packed = prof.pack_profiles(counts)
