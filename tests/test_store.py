@@ -12,9 +12,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rnalake.operators import sizing
+from rnalake.operators.annotations import clinical_meta
+from rnalake.operators.profiles import pack_profiles
+from rnalake.plans.jobs import run_gold
 from rnalake.session import fresh_dir
+from rnalake.sources import raw
 from rnalake.sources.store import ARRAY_BATCHES, TableStore
 
+from . import cohort
+
 
 @pytest.fixture()
 def store(spark):
@@ -138,3 +144,36 @@ def test_stored_arrays_are_read_row_by_row_while_tables_are_written(spark, store
     store.merge(rows.limit(2), "silver", "wide", "k", partitions=2)
     assert read == ["false"] * 3 and spark.conf.get(ARRAY_BATCHES) == "true"
     assert sorted(int(r.k) for r in store.read("silver", "wide").collect()) == list(range(20))
+
+
+def test_compaction_handles_wide_rows_one_at_a_time(spark, store, monkeypatch):
+    seen = []
+    save = DataFrameWriter.save
+
+    def noted(writer, *args, **kwargs):
+        seen.append({name: spark.conf.get(name) for name in sizing.ONE_BY_ONE})
+        save(writer, *args, **kwargs)
+
+    before = {name: spark.conf.get(name) for name in sizing.ONE_BY_ONE}
+    store.write(spark.range(9).select("id", F.array("id").alias("z")).repartition(3), "silver", "wide")
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    store.compact("wide_silver", "silver", "wide")
+    assert seen == [sizing.ONE_BY_ONE] and {name: spark.conf.get(name) for name in before} == before
+    assert sorted(r.id for r in store.read("silver", "wide").collect()) == list(range(9))
+
+
+def test_gold_join_handles_profiles_one_at_a_time(spark, store, monkeypatch):
+    seen = []
+    save = DataFrameWriter.save
+
+    def noted(writer, *args, **kwargs):
+        seen.append({name: spark.conf.get(name) for name in sizing.ONE_BY_ONE})
+        save(writer, *args, **kwargs)
+
+    store.write(pack_profiles(raw.read_counts(cohort.count_lines(spark))), "silver", "expression")
+    store.write(clinical_meta(raw.read_clinical(cohort.clinical(spark)), cohort.metadata(spark), cohort.sample_sheet(spark)),
+                "silver", "clinical-meta")
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    gold = run_gold(store)
+    assert seen == [sizing.ONE_BY_ONE]
+    assert sorted(r.id for r in gold.collect()) == ["A", "B", "B"]
