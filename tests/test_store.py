@@ -146,6 +146,28 @@ def test_stored_arrays_are_read_row_by_row_while_tables_are_written(spark, store
     assert sorted(int(r.k) for r in store.read("silver", "wide").collect()) == list(range(20))
 
 
+def test_merge_writes_rows_with_long_arrays_without_a_shuffle(spark, store, monkeypatch):
+    monkeypatch.setattr("rnalake.sources.store.LONG_ARRAY", 50)
+    plans = []
+    save = DataFrameWriter.save
+
+    def noted(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        save(writer, *args, **kwargs)
+
+    def rows(lengths):
+        return spark.createDataFrame([(f"k{i}", [i] * n) for i, n in lengths.items()], "k string, z array<int>")
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    want = {i: 60 if i % 7 == 0 else 3 for i in range(20)}
+    store.merge(rows(want), "silver", "wide", "k", partitions=4)
+    store.merge(rows({7: 80, 8: 90, 14: 2}), "silver", "wide", "k")
+    want |= {7: 80, 8: 90, 14: 2}
+    assert {r.k: r.z for r in store.read("silver", "wide").collect()} == {f"k{i}": [i] * n for i, n in want.items()}
+    assert sum("Repartition" not in p and "Rebalance" not in p for p in plans) >= 2
+    assert sum(r["num_rows"] for r in store._latest["silver/wide"]["parts"].values()) == 20
+
+
 def test_compaction_handles_wide_rows_one_at_a_time(spark, store, monkeypatch):
     seen = []
     save = DataFrameWriter.save
